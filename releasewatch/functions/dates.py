@@ -52,8 +52,8 @@ def parse_release(text: Column) -> Column:
     an ISO-8601 timestamp, whose date is taken as written (no zone shift).
     """
     t = strip_ws(text)
-    tries = [F.try_to_date(t, F.lit(fmt)) for fmt in RELEASE_FORMATS]
-    iso = F.when(t.rlike(ISO_TIMESTAMP), F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+    tries = [F.try_to_date(t, fmt) for fmt in RELEASE_FORMATS]
+    iso = F.when(t.rlike(ISO_TIMESTAMP), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     return F.coalesce(*tries, iso)
 
 
@@ -64,4 +64,4 @@ def release_or_sentinel(text: Column) -> Column:
 def iso_day(text: Column) -> Column:
     """The ``yyyy-MM-dd`` date written in the first ten characters, else null."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))

@@ -47,7 +47,7 @@ def canonical_app_id(store_name: Column, app_id: Column) -> Column:
 
 
 def number_rows(df: DataFrame, order_cols: list, id_col: str,
-                start: int | DataFrame = 0) -> DataFrame:
+                start: int | DataFrame = 0, ordered: bool = True) -> DataFrame:
     """Add ``id_col`` = start + 1-based position of the row in ``order_cols`` order.
 
     Done without a single-partition window: rows are range-partitioned on the
@@ -55,8 +55,12 @@ def number_rows(df: DataFrame, order_cols: list, id_col: str,
     running total of the partition sizes (a table with one row per partition).
     ``start`` is a number or a one-row frame with a column ``start``, e.g. the
     maximum id already in use.  The order columns should identify rows uniquely.
+    With ``ordered=False`` the ids are dense and distinct but follow the
+    existing partitioning instead of the global order, which saves the
+    sampling pass of the range partitioner.
     """
-    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order_cols) if ordered else df
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
