@@ -47,7 +47,8 @@ def canonical_app_id(store_name: Column, app_id: Column) -> Column:
 
 
 def number_rows(df: DataFrame, order_cols: list, id_col: str,
-                start: int | DataFrame = 0, ordered: bool = True) -> DataFrame:
+                start: int | DataFrame = 0, ordered: bool = True,
+                group_cols: tuple = ()) -> DataFrame:
     """Add ``id_col`` = start + 1-based position of the row in ``order_cols`` order.
 
     Done without a single-partition window: rows are range-partitioned on the
@@ -57,24 +58,33 @@ def number_rows(df: DataFrame, order_cols: list, id_col: str,
     maximum id already in use.  The order columns should identify rows uniquely.
     With ``ordered=False`` the ids are dense and distinct but follow the
     existing partitioning instead of the global order, which saves the
-    sampling pass of the range partitioner.
+    sampling pass of the range partitioner.  With ``group_cols`` numbering
+    restarts in every group (``start`` must then be a number); a large group
+    is still spread over many partitions.
     """
-    ranged = df.repartitionByRange(*order_cols) if ordered else df
+    groups = list(group_cols)
+    ranged = df.repartitionByRange(*groups, *order_cols) if ordered else df
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    if isinstance(start, DataFrame):
-        sizes = sizes.unionByName(start.select(F.lit(-1).alias("_part"),
-                                               F.coalesce(F.col("start"), F.lit(0)).cast("long")
-                                               .alias("_n")))
+        "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order_cols)))
+    sizes = local.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    if groups:
+        running = Window.partitionBy(*groups).orderBy("_part") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select("_part", *groups, (F.coalesce(F.sum("_n").over(running), F.lit(0))
+                                                  + F.lit(int(start))).alias("_base"))
+        joined = local.join(offsets, ["_part", *groups])
     else:
-        sizes = sizes.unionByName(
-            df.sparkSession.range(1).select(F.lit(-1).alias("_part"),
-                                            F.lit(int(start)).cast("long").alias("_n")))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
-    # One row per partition: a size bound that does not grow with the data.
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, (F.col("_base") + F.col("_local")).cast("long"))
+        if isinstance(start, DataFrame):
+            first = start.select(F.lit(-1).alias("_part"),
+                                 F.coalesce(F.col("start"), F.lit(0)).cast("long").alias("_n"))
+        else:
+            first = df.sparkSession.range(1).select(F.lit(-1).alias("_part"),
+                                                    F.lit(int(start)).cast("long").alias("_n"))
+        sizes = sizes.unionByName(first)
+        running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
+        # One row per partition: a size bound that does not grow with the data.
+        joined = local.join(F.broadcast(offsets), "_part")
+    return (joined.withColumn(id_col, (F.col("_base") + F.col("_local")).cast("long"))
             .drop("_part", "_local", "_base"))
