@@ -21,13 +21,18 @@ def utc(ts: datetime) -> datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
 
-def window_start(as_of: datetime, days: int) -> date:
-    """First date of a trailing window: ``as_of - days`` rounded up to a whole date."""
-    lo = utc(as_of).astimezone(timezone.utc) - timedelta(days=days)
+def first_date_from(ts: datetime) -> date:
+    """The first whole date at or after an instant (UTC)."""
+    lo = utc(ts).astimezone(timezone.utc)
     midnight = lo.hour == 0 and lo.minute == 0 and lo.second == 0 and lo.microsecond == 0
     return lo.date() if midnight else lo.date() + timedelta(days=1)
 
 
+def window_start(as_of: datetime, days: int) -> date:
+    """First date of a trailing window: ``as_of - days`` rounded up to a whole date."""
+    return first_date_from(utc(as_of) - timedelta(days=days))
+
+
 def clock_date(as_of: datetime) -> date:
     return utc(as_of).astimezone(timezone.utc).date()
 
