@@ -64,3 +64,23 @@ def catalog_load(spark: SparkSession, root: str, appends: str | None = None,
     work = run_dir(spark, "catalog-load")
     store = CatalogStore(spark, root, appends or f"{work}/catalog")
     return cat.load_catalog(_raw(spark, root), store, staging or f"{work}/staging")
+
+
+def catalog_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the stored catalog and return a manifest of rows and violations per table.
+
+    With a JDBC URL in ``spark.releasewatch.export.url`` (user and password in
+    ``spark.releasewatch.export.user`` / ``.password``) the tables go to that
+    database; otherwise they are written as Parquet below ``target`` (default:
+    a new folder in the shared working folder).
+    """
+    from releasewatch.operators import export
+    tables = cat.catalog_tables(lambda n: read_table(spark, root, n))
+    url = spark.conf.get("spark.releasewatch.export.url", None)
+    if url:
+        props = {"user": spark.conf.get("spark.releasewatch.export.user", ""),
+                 "password": spark.conf.get("spark.releasewatch.export.password", "")}
+        export.export_jdbc(tables, url, props)
+    else:
+        export.export_parquet(tables, target or f"{run_dir(spark, 'catalog-export')}/catalog")
+    return export.export_manifest(tables)
