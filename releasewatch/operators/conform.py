@@ -126,7 +126,9 @@ def released_on_day(raw: DataFrame, day: date = date(2025, 8, 7)) -> DataFrame:
 
 def new_games(raw: DataFrame, game: DataFrame) -> DataFrame:
     """Conformed raw rows whose (store_id, canonical app_id) is not in the catalog yet."""
-    return keyed(raw).join(game.select("store_id", "app_id"), ["store_id", "app_id"], "left_anti")
+    rows = keyed(raw)
+    return rows.join(game.select("store_id", "app_id"), ["store_id", "app_id"], "left_anti") \
+        .select(*rows.columns)
 
 
 def first_per_key(df: DataFrame, key: list, order: list) -> DataFrame:
