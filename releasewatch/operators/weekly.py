@@ -16,7 +16,7 @@ from releasewatch import AS_OF
 from releasewatch.functions.dates import clock_date, in_trailing_days, window_start
 from releasewatch.functions.html import escape
 from releasewatch.functions.money import POUNDS_ONLY, converted_pence, is_paid, mean_pounds, pound_label
-from releasewatch.operators.dashboard import free_count, genre_counts, top_k
+from releasewatch.operators.dashboard import free_count, game_genres, genre_counts, top_k
 
 WEEK = 7
 MAX_BINS = 10
@@ -48,13 +48,15 @@ def weekly_releases_by_day(week: DataFrame) -> DataFrame:
     return week.groupBy("release_date").agg(F.count(F.lit(1)).alias("releases"))
 
 
-def weekly_top_genres(week: DataFrame, gg: DataFrame, k: int = 5) -> DataFrame:
+def weekly_top_genres(week: DataFrame, genre: DataFrame, genre_assignment: DataFrame,
+                      k: int = 5) -> DataFrame:
     """The k genres with most assignment rows among this week's games.
 
-    The week's games are few, so the semi join against the assignments is a
-    broadcast once adaptive execution sees the filtered side's real size.
+    The assignments are joined to the week's games only (never the whole
+    catalog); that side is small, so the join becomes a broadcast once the
+    planner or adaptive execution sees its size.
     """
-    rows = gg.join(week.select("game_id"), "game_id", "left_semi")
+    rows = game_genres(week, genre, genre_assignment)
     return top_k(genre_counts(rows, "games"), "games", k)
 
 
@@ -93,7 +95,8 @@ def weekly_price_histogram(week: DataFrame, max_bins: int = MAX_BINS) -> DataFra
                     "games"))
 
 
-def weekly_report(game: DataFrame, gg: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def weekly_report(game: DataFrame, genre: DataFrame, genre_assignment: DataFrame,
+                  as_of: datetime = AS_OF) -> DataFrame:
     """The whole weekly summary as one row: date, headline figures and three series.
 
     Each part is a one-row aggregate; the parts are stacked with a union and
@@ -110,7 +113,7 @@ def weekly_report(game: DataFrame, gg: DataFrame, as_of: datetime = AS_OF) -> Da
         F.count_if(F.col("price") == 0).alias("free_games"))
     by_day = weekly_releases_by_day(week).agg(F.sort_array(F.collect_list(
         F.struct("release_date", "releases"))).alias("by_day"))
-    top = weekly_top_genres(week, gg).agg(F.sort_array(F.collect_list(
+    top = weekly_top_genres(week, genre, genre_assignment).agg(F.sort_array(F.collect_list(
         F.struct("rank", "genre_name", "games"))).alias("top_genres"))
     bins = weekly_price_histogram(week).agg(F.sort_array(F.collect_list(
         F.struct("bin_start", "bin_end", "games"))).alias("price_bins"))

@@ -77,7 +77,7 @@ def genre_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def top_genres(spark: SparkSession, root: str, stores=(1, 2, 3), genres=("Indie",), k: int = 5) -> DataFrame:
     games = filter_games(spark, root, stores, genres)
-    return d.top_genres(games, _gg(spark, root), exclude=genres or (), k=k)
+    return d.top_genres(games, _gg(spark, root, games), exclude=genres or (), k=k)
 
 
 def genre_options(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +121,8 @@ def weekly_releases_by_day(spark: SparkSession, root: str, as_of: datetime = AS_
 
 def weekly_top_genres(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five genres with the most releases this week (the headline weekly question)."""
-    return w.weekly_top_genres(weekly_games(spark, root, as_of), _gg(spark, root))
+    return w.weekly_top_genres(weekly_games(spark, root, as_of), read_table(spark, root, "genre"),
+                               read_table(spark, root, "genre_assignment"))
 
 
 def weekly_price_histogram(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -129,7 +130,8 @@ def weekly_price_histogram(spark: SparkSession, root: str, as_of: datetime = AS_
 
 
 def weekly_report(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
-    return w.weekly_report(read_table(spark, root, "game"), _gg(spark, root), as_of)
+    return w.weekly_report(read_table(spark, root, "game"), read_table(spark, root, "genre"),
+                           read_table(spark, root, "genre_assignment"), as_of)
 
 
 def summary_recipients(spark: SparkSession, root: str) -> DataFrame:
