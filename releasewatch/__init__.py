@@ -3,7 +3,7 @@
 The library turns saved store documents into a date-partitioned raw lake, folds
 that lake into a normalised catalog, and computes the dashboard figures, the
 weekly report and the per-subscriber notifications from the catalog.  Every job
-is a DataFrame plan; nothing is collected to the driver.
+is a DataFrame plan; no table is collected out of the cluster.
 
 Layout:
 
