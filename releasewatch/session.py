@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -34,20 +35,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that stage tables, keep streaming checkpoints or cut lineage write
-    below it.  When the session has no such setting (a local run or a test),
-    a fresh local folder is made and registered as the checkpoint folder.
+    below it.  A local session without the setting gets a fresh local folder;
+    on a cluster the setting is required, because executors do not share disks.
     """
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rsplit("/", 1)[0]
-        base = tempfile.mkdtemp(prefix="releasewatch-")
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rsplit("/", 1)[0]
+    base = tempfile.mkdtemp(prefix="releasewatch-")
+    spark.sparkContext.setCheckpointDir(base)
+    return base
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
@@ -59,3 +61,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point it at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/releasewatch/rdd")
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and read it back: cuts lineage, survives lost executors."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
