@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 from releasewatch.operators.graph import connected_components
 from releasewatch.session import staged
 
-TREES, DEPTH, VALUES = 16, 3, 64
+TREES, DEPTH, VALUES = 16, 3, 128
 """Orders of the signature, values that a region shares at least, values in a signature.
 
 Two sets with similarity s meet in some region with probability 1 - (1 - s**DEPTH)**TREES:
 0.99999 at 0.8.
 """
 
-LIKELY = 0.6
-"""Links are proposed where signatures agree this far; four standard errors below 0.8."""
+LIKELY = 0.69
+"""Links are proposed where signatures agree this far; three standard errors below 0.8."""
 
 BLOCK = 512
 """Neighbours in a region's order that are compared with each other at once."""
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # The first pass names every class that has a likely partner, so these texts serve both passes.
     named = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     texts = staged(docs.select(F.col("doc_id").cast("long").alias("a"), F.col("text").cast("binary").alias("text"))
-                   .filter("text is not null").join(named, "a", "left_semi"), "near-texts")
+                   .filter("text is not null").join(named.hint("merge"), "a", "left_semi"), "near-texts")
     first = staged(confirmed(pairs, texts, size, percent), "near-links")
     groups = connected_components(first).toDF("id", "label")
     labelled = rows.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
