@@ -10,8 +10,9 @@ An LSH forest proposes links, and whole texts confirm them:
    prefix are neighbours; regions that fit a block are compared as a whole, and
    larger ones at the depth at which blocks of neighbours separate.
 3. The likeliest links that join a region together are confirmed on the full
-   shingle sets.  A second pass proposes links between groups that the first
-   left apart, so a large group costs about one comparison for each member.
+   shingle sets.  Further passes propose links between the groups that are
+   still apart, until a pass confirms none.  So a large group costs a few
+   comparisons for each member, not one for each pair.
 """
 
 from __future__ import annotations
@@ -138,8 +139,8 @@ def proposals(paths: np.ndarray, labels: np.ndarray, joined: bool) -> list[tuple
     """Pairs of rows to confirm, among rows whose signatures agree in LIKELY of their values.
 
     At first (``joined`` false), the likeliest pairs that hold the rows
-    together: a spanning forest.  Later, for each row and each other group,
-    the likeliest partner there; rows with one label are one group.
+    together: a spanning forest.  Later, each row's likeliest partner in another
+    group; rows with one label are one group.
     """
     if len(paths) == 2:
         agree = np.count_nonzero(paths[0] == paths[1])
@@ -159,9 +160,8 @@ def proposals(paths: np.ndarray, labels: np.ndarray, joined: bool) -> list[tuple
         return [(a, b) for a, b in pairs if groups.join(a, b)]
     seen, out = set(), []
     for a, b in pairs:
-        keys = {(a, labels[b]), (b, labels[a])}
-        if not keys <= seen:
-            seen |= keys
+        if a not in seen or b not in seen:
+            seen |= {a, b}
             out.append((a, b))
     return out
 
@@ -236,15 +236,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                      .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "shingle-sets")
     rows = staged(regions(classes), "forest-regions")
     pairs = staged(candidates(rows.withColumn("label", F.col("id")), False), "near-pairs")
-    # The first pass names every class that has a likely partner, so these texts serve both passes.
+    # The first pass names every class that has a likely partner, so these texts serve all passes.
     named = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
     texts = staged(docs.select(F.col("doc_id").cast("long").alias("a"), F.col("text").cast("binary").alias("text"))
                    .filter("text is not null").join(named.hint("merge"), "a", "left_semi"), "near-texts")
-    first = staged(confirmed(pairs, texts, size, percent), "near-links")
-    groups = connected_components(first).toDF("id", "label")
-    labelled = rows.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    second = confirmed(candidates(labelled, True).join(pairs, ["a", "b"], "left_anti"), texts, size, percent)
-    components = connected_components(first.unionByName(second)).toDF("id", "component")
+    links = staged(confirmed(pairs, texts, size, percent), "near-links")
+    while True:
+        components = connected_components(links).toDF("id", "component")
+        labelled = rows.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
+        more = staged(candidates(labelled, True).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        new = staged(confirmed(more, texts, size, percent), "near-links")
+        if new.isEmpty():
+            break
+        pairs, links = pairs.unionByName(more), links.unionByName(new)
     found = (classes.select("set_key", "id").join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component")))
     return (signed.join(found, "set_key", "left")
