@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasewatch.functions.dates import strip_ws
+from releasewatch.session import staged
 
 # 2**64 written as 18 * 10**18 + 446744073709551616, used to carry the high
 # 64 bits of a 128-bit value into base 10**18 limbs without overflow.
@@ -60,11 +61,13 @@ def number_rows(df: DataFrame, order_cols: list, id_col: str,
     existing partitioning instead of the global order, which saves the
     sampling pass of the range partitioner.  With ``group_cols`` numbering
     restarts in every group (``start`` must then be a number); a large group
-    is still spread over many partitions.
+    is still spread over many partitions.  The rows are stored once below the
+    shared folder, so every use of the result sees the same ids.
     """
     groups = list(group_cols)
     ranged = df.repartitionByRange(*groups, *order_cols) if ordered else df
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    # Counts and rows must agree on the partitions, so both read one stored copy.
+    ranged = staged(ranged.withColumn("_part", F.spark_partition_id()), "numbered-rows")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order_cols)))
     sizes = local.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))

@@ -112,11 +112,6 @@ def release_partitions(raw: DataFrame) -> DataFrame:
                       F.dayofmonth(d).cast("int").alias("day"))
 
 
-def with_partitions(df: DataFrame, release: str = "release") -> DataFrame:
-    d = release_or_sentinel(F.col(release))
-    return df.withColumns({"year": F.year(d).cast("int"), "month": F.month(d).cast("int"),
-                           "day": F.dayofmonth(d).cast("int")})
-
 
 def released_on_day(raw: DataFrame, day: date = date(2025, 8, 7)) -> DataFrame:
     """Epic records whose release text names ``day`` in its first ten characters."""

@@ -86,7 +86,8 @@ def steam_details(captures: DataFrame) -> DataFrame:
     pc = data["pc_requirements"]
     requirements = F.struct(
         F.when(F.ltrim(pc).startswith("{"), F.get_json_object(pc, "$.minimum")).alias("minimum"))
-    ok = error.isNull()
+    # A failed request can lack an error text, so the text doesn't say whether there are details.
+    ok = ~transport & F.coalesce(entry["success"], F.lit(False))
     return docs.select(
         F.col("key").alias("app_id"),
         error.alias("error"),
@@ -217,10 +218,10 @@ def epic_details(captures: DataFrame, with_fetched_at: bool = False) -> DataFram
     """Release fields of each latest Epic offer response; a default record when unusable."""
     docs = latest_of(captures, "epic", "detail")
     offer = F.get(F.from_json(F.col("body"), EPIC_OFFER_JSON), 0)["data"]["Catalog"]["catalogOffer"]
-    error = (F.when(failed(F.col("status"), F.col("error")),
-                    F.coalesce(F.col("error"), F.lit("request failed")))
-             .when(offer.isNull(), F.lit("offer missing")))
-    ok = error.isNull()
+    ok = offer.isNotNull()
+    error = F.when(ok, F.lit(None)).when(
+        failed(F.col("status"), F.col("error")), F.coalesce(F.col("error"), F.lit("request failed"))
+    ).otherwise(F.lit("offer missing"))
     devs = F.filter(F.coalesce(offer["customAttributes"], F.array()),
                     lambda a: a["key"] == "developerName")
     last_dev = F.get(devs, F.size(devs) - 1)["value"]

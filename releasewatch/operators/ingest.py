@@ -53,7 +53,9 @@ def steam_ingest(captures: DataFrame, lake: DataFrame):
     details = ex.steam_details(captures).withColumnRenamed("error", "detail_error") \
         .withColumn("_found", F.lit(True))
     joined = anchors.join(details, "app_id", "left")
-    reason = F.when(F.col("_found").isNull(), F.lit("no details")).otherwise(F.col("detail_error"))
+    # Usable details always have a list of publishers, if an empty one.
+    reason = F.when(F.col("_found").isNull(), F.lit("no details")).when(
+        F.col("publishers").isNull(), F.coalesce("detail_error", F.lit("request failed")))
     rejects = joined.filter(reason.isNotNull()).select(
         F.lit("steam").alias("store_name"), "app_id", reason.alias("error"))
     landed = joined.filter(reason.isNull()).select(
@@ -118,12 +120,11 @@ def epic_backfill(captures: DataFrame, lake: DataFrame, first: date, last: date)
         F.dayofmonth("_day").cast("int").alias("day"))
 
 
-def append_lake(landed: DataFrame, path: str, files_per_day: int = 4) -> None:
+def append_lake(landed: DataFrame, path: str) -> None:
     """Append landed rows to the raw lake, partitioned by release year, month and day.
 
-    Rows are spread by (day, hash of app id) so one busy release day is
-    written by several tasks instead of one, while quiet days stay few files.
+    Rows are gathered by day and balanced by size: a busy release day is
+    written by as many tasks as it needs, while quiet days stay few files.
     """
-    salt = F.pmod(F.xxhash64("app_id"), F.lit(files_per_day))
-    (landed.repartition("year", "month", "day", salt)
+    (landed.hint("rebalance", F.col("year"), F.col("month"), F.col("day"))
      .write.mode("append").partitionBy("year", "month", "day").parquet(path))

@@ -56,7 +56,7 @@ def epic_namespace(spark: SparkSession, root: str) -> DataFrame:
 
 def new_listings(spark: SparkSession, root: str) -> DataFrame:
     return ex.new_listings(read_captures(spark, root),
-                           known_app_ids(read_table(spark, root, "raw_release")))
+                           known_app_ids(known(spark, root, lake)))
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +70,12 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], RAW_LAKE).select(*ing.LAKE_COLUMNS)
 
 
+def known(spark: SparkSession, root: str, lake: str | None) -> DataFrame:
+    """Store and app id of all releases stored earlier or landed in ``lake`` by earlier runs."""
+    keys = read_table(spark, root, "raw_release").select("store_name", "app_id")
+    return keys.unionByName(read_lake(spark, lake).select("store_name", "app_id")) if lake else keys
+
+
 def land(spark: SparkSession, landed: DataFrame, rejects: DataFrame | None, lake: str | None,
          purpose: str) -> DataFrame:
     """Quarantine rejects, append landed rows to the lake and read them back.
@@ -93,26 +99,26 @@ def land(spark: SparkSession, landed: DataFrame, rejects: DataFrame | None, lake
 
 def steam_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     captures = read_captures(spark, root)
-    landed, rejects = ing.steam_ingest(captures, read_table(spark, root, "raw_release"))
+    landed, rejects = ing.steam_ingest(captures, known(spark, root, lake))
     return land(spark, landed, rejects, lake, "steam-ingest")
 
 
 def gog_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     captures = read_captures(spark, root)
-    landed, rejects = ing.gog_ingest(captures, read_table(spark, root, "raw_release"))
+    landed, rejects = ing.gog_ingest(captures, known(spark, root, lake))
     return land(spark, landed, rejects, lake, "gog-ingest")
 
 
 def epic_ingest(spark: SparkSession, root: str, day: date = date(2025, 8, 8),
                 lake: str | None = None) -> DataFrame:
     captures = read_captures(spark, root)
-    landed = ing.epic_ingest(captures, read_table(spark, root, "raw_release"), day)
+    landed = ing.epic_ingest(captures, known(spark, root, lake), day)
     return land(spark, landed, None, lake, "epic-ingest")
 
 
 def epic_backfill(spark: SparkSession, root: str, first: date = date(2025, 7, 1),
                   last: date = date(2025, 8, 8), lake: str | None = None) -> DataFrame:
     captures = read_captures(spark, root)
-    landed = ing.epic_backfill(captures, read_table(spark, root, "raw_release"), first, last)
+    landed = ing.epic_backfill(captures, known(spark, root, lake), first, last)
     return land(spark, landed, None, lake, "epic-backfill")
 

@@ -7,48 +7,44 @@ over a read-only base snapshot, so a load never rewrites what it reads.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from releasewatch.sources.schemas import TABLES
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of table ``name`` below ``root``: the ``.parquet`` file when it exists."""
-    plain = f"{root.rstrip('/')}/{name}"
-    if "://" not in root and not root.startswith("file:"):
-        if os.path.exists(plain + ".parquet"):
-            return plain + ".parquet"
-        return plain
-    return plain + ".parquet"
-
-
 def empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLES[name])
 
 
+def is_missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; column pruning and filters reach Parquet."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
-
-
-def read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
-    """Scan a table stored across several folders; a missing folder counts as empty."""
-    frames = []
-    for path in paths:
-        try:
-            frames.append(spark.read.schema(TABLES[name]).parquet(path))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-    if not frames:
+    """Scan one table with its declared schema; column pruning and filters reach Parquet.
+
+    Takes ``<root>/<name>.parquet`` or else ``<root>/<name>``, in whatever store
+    Spark can read; fails where there is neither.
+    """
+    reader = spark.read.schema(TABLES[name])
+    plain = f"{root.rstrip('/')}/{name}"
+    try:
+        return reader.parquet(f"{plain}.parquet")
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
+        return reader.parquet(plain)
+
+
+def read_appended(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Rows appended to a folder so far; none where nothing was written yet."""
+    try:
+        return spark.read.schema(TABLES[name]).parquet(path)
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
         return empty(spark, name)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 class CatalogStore:
@@ -64,15 +60,9 @@ class CatalogStore:
         self.base = base
         self.appends = appends.rstrip("/")
 
-    def paths(self, name: str) -> list[str]:
-        out = []
-        if self.base:
-            out.append(table_path(self.base, name))
-        out.append(f"{self.appends}/{name}")
-        return out
-
     def read(self, name: str) -> DataFrame:
-        return read_paths(self.spark, name, self.paths(name))
+        added = read_appended(self.spark, f"{self.appends}/{name}", name)
+        return read_table(self.spark, self.base, name).unionByName(added) if self.base else added
 
     def append(self, name: str, df: DataFrame) -> None:
         cols = [f.name for f in TABLES[name].fields]
