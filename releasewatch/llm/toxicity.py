@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasewatch.session import staged
+
 PREFIXES = (4, 5, 6)
 """A word is known by itself and by its first so many letters, so that new endings are recognised."""
 
@@ -93,8 +95,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         rate: float = 0.05, sparsity: float = 3e-3) -> Classifier:
     """Minimise the non-negative positive-unlabelled risk with logistic loss and an L1 penalty.
 
-    Features whose share among toxic texts differs most from that among
-    unlabelled texts take part; the penalty falls with the root of the number of
+    Texts are given as arrays of their features.  The penalty falls with the root of the number of
     toxic examples, as chance differences do.  Without toxic examples, or without unlabelled
     text, every text gets the prior as its score.
     """
@@ -106,19 +107,10 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     texts = [*positive, *unlabelled]
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     names, columns = np.unique(np.concatenate(texts), return_inverse=True)
-    in_pos = np.bincount(columns[rows < n_pos], minlength=len(names)) / n_pos
-    in_unl = np.bincount(columns[rows >= n_pos], minlength=len(names)) / n_unl
-    spread = np.abs(in_pos - in_unl) / np.sqrt(in_pos / n_pos + in_unl / n_unl + 1 / (n_pos * n_unl))
-    chosen = np.sort(np.argsort(-spread, kind="stable")[:MAX_FEATURES])
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
-    columns = place[columns]
-    rows, columns = rows[columns >= 0], columns[columns >= 0]
-
     is_pos = np.arange(len(texts)) < n_pos
     penalty = sparsity / np.sqrt(n_pos)
-    w, bias = np.zeros(len(chosen)), start
-    mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+    w, bias = np.zeros(len(names)), start
+    mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
         z = bias + _sums(w[columns], rows, len(texts))
         p = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
@@ -128,7 +120,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
             slope = np.where(is_pos, prior * (p - 1) / n_pos - prior * p / n_pos, p / n_unl)
         else:
             slope = np.where(is_pos, prior * p / n_pos, -p / n_unl)
-        grad = np.append(_sums(slope[rows], columns, len(chosen)), slope.sum())
+        grad = np.append(_sums(slope[rows], columns, len(names)), slope.sum())
         mean = 0.9 * mean + 0.1 * grad
         square = 0.99 * square + 0.01 * grad ** 2
         move = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
@@ -136,7 +128,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         w = w - move[:-1]
         w = np.sign(w) * np.maximum(np.abs(w) - shrink, 0)
         bias -= move[-1]
-    return Classifier({int(names[c]): float(v) for c, v in zip(chosen, w, strict=True) if v}, float(bias))
+    return Classifier({int(f): float(v) for f, v in zip(names, w, strict=True) if v}, float(bias))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -148,8 +140,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Learn from at most ``MAX_POSITIVE`` toxic and ``MAX_UNLABELLED`` other texts.
 
     ``labels`` has ``doc_id`` and ``toxic``.  Held-out documents take no part.
-    The prior is the share of toxic rows among all other labels.  Only the
-    chosen texts' hashed words come to the driver.
+    The prior is the share of toxic rows among all other labels.  The cluster
+    finds the features whose share among toxic texts differs most from that
+    among the others; only those come to the driver.
     """
     known = labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
@@ -158,15 +151,28 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     others = docs.filter(~held_out(F.col("doc_id"))).select("doc_id").orderBy(*order).limit(MAX_UNLABELLED)
     chosen = positive.withColumn("pool", F.lit(1)).unionByName(others.withColumn("pool", F.lit(0)))
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<long>")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: text_features(t or "").astype("<u4").tobytes())
+        return texts.map(lambda t: text_features(t or ""))
 
     # At most MAX_POSITIVE + MAX_UNLABELLED rows of two integers.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "pool", features("text").alias("features")).collect())
+    sample = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                    .select("doc_id", "pool", features("text").alias("features")), "toxicity-sample")
+    sizes = {r["pool"]: r["count"] for r in sample.groupBy("pool").count().collect()}
+    n_pos, n_unl = (max(1, sizes.get(pool, 0)) for pool in (1, 0))
+    in_pos, in_unl = (F.count_if(F.col("pool") == pool) / n for pool, n in ((1, n_pos), (0, n_unl)))
+    spread = F.abs(in_pos - in_unl) / F.sqrt(in_pos / n_pos + in_unl / n_unl + 1 / (n_pos * n_unl))
+    telling = np.array([r.feature for r in sample.select("pool", F.explode("features").alias("feature"))
+                        .groupBy("feature").agg(spread.alias("spread")).orderBy(F.desc("spread"), "feature")
+                        .limit(MAX_FEATURES).collect()], np.int64)
+
+    @F.pandas_udf("array<long>")
+    def told(found: pd.Series) -> pd.Series:
+        return found.map(lambda f: f[np.isin(f, telling)])
+
+    rows = sample.select("doc_id", "pool", told("features").alias("features")).collect()
     rows.sort(key=lambda r: (r.doc_id, r.features))
-    pools = {k: [np.frombuffer(r.features, "<u4").astype(np.int64) for r in rows if r.pool == k] for k in (0, 1)}
+    pools = {pool: [np.array(r.features, np.int64) for r in rows if r.pool == pool] for pool in (0, 1)}
     return fit(pools[1], pools[0], prior or 0.0)
 
 
