@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 CHUNKS = re.compile(" +[^ ]*")
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 300_000
 """Chunks that a Python worker remembers; when there are more it starts the table anew."""
 
 
@@ -96,5 +96,24 @@ def decoded(ids: Column, model_file: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, model_file: str) -> Column:
+    """A struct of a whole text's ``ids``, end id included, and the ``text`` decoded from them.
+
+    Does the work of ``encoded`` and ``decoded`` in one Python worker.
+    """
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = chunk_table(local_file(model_file))
+        last = np.array([table.model.eos_id()], "<i4")
+        for batch in texts:
+            # Ids take more room than their text, so they leave in small groups.
+            for start in range(0, len(batch), 500):
+                ids = [np.append(table.encode(t or ""), last) for t in batch.iloc[start:start + 500]]
+                yield pd.DataFrame({"ids": ids, "text": [table.model.decode(i.tolist()) for i in ids]})
+
+    return both(text)
+
+
 def local_file(name: str) -> str:
     return name if "/" in name else SparkFiles.get(name)

@@ -79,10 +79,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Digests of each document's ids, and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model", folder)
-    ids = table(spark, root, "documents").select("doc_id", pieces.encoded(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                      F.sha2(pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"))
+    ids = table(spark, root, "documents").select("doc_id", pieces.round_trip(F.col("text"), model).alias("found"))
+    return ids.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.concat_ws(" ", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                      F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

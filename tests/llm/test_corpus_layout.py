@@ -45,10 +45,12 @@ def test_pieces_equal_the_library(texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
     rows = texts.select("text", pieces.encoded(F.col("text"), file).alias("ids")) \
-        .withColumn("back", pieces.decoded(F.col("ids"), file)).collect()
+        .withColumn("back", pieces.decoded(F.col("ids"), file)) \
+        .withColumn("both", pieces.round_trip(F.col("text"), file)).collect()
     for r in rows:
         expected = model.encode(r.text or "", add_eos=True)
         assert r.ids == expected and r.back == model.decode(expected)
+        assert tuple(r.both) == (r.ids, r.back)
 
 
 def test_sequences_hold_every_token_once(texts):
