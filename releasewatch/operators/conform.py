@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasewatch.functions.dates import iso_day, release_or_sentinel
+from releasewatch.functions.dates import SENTINEL, iso_day, parse_release, release_or_sentinel
 from releasewatch.functions.ids import canonical_app_id
 
 LISTS = ("publishers", "developers", "genres")
@@ -63,8 +63,15 @@ def storage_requirements(store_name: Column, minimum: Column) -> Column:
     return out
 
 
-def conform_games(raw: DataFrame) -> DataFrame:
-    """One catalog-shaped row per raw row (repeats kept); lists default to []."""
+def conform_games(raw: DataFrame, defaults: bool = True) -> DataFrame:
+    """One catalog-shaped row per raw row (repeats kept); lists default to [].
+
+    Without ``defaults``, an unreadable release date and a missing price or
+    currency stay null.
+    """
+    def given(value: Column, default) -> Column:
+        return F.coalesce(value, F.lit(default)) if defaults else value
+
     s = F.col("store_name")
     empty = F.array().cast("array<string>")
     return raw.select(
@@ -72,11 +79,11 @@ def conform_games(raw: DataFrame) -> DataFrame:
         F.col("url").alias("game_url"),
         canonical_app_id(s, F.col("app_id")).alias("app_id"),
         store_id_of(s).cast("int").alias("store_id"),
-        release_or_sentinel(F.col("release")).alias("release_date"),
+        given(parse_release(F.col("release")), SENTINEL).alias("release_date"),
         F.col("description").alias("game_description"),
         storage_requirements(s, F.col("requirements.minimum")).alias("storage_requirements"),
-        F.coalesce(F.col("price"), F.lit(0)).cast("long").alias("price"),
-        F.coalesce(F.col("currency"), F.lit("GBP")).alias("currency"),
+        given(F.col("price"), 0).cast("long").alias("price"),
+        given(F.col("currency"), "GBP").alias("currency"),
         F.col("image").alias("image_url"),
         *[F.coalesce(F.col(c), empty).alias(c) for c in LISTS],
         "fetched_at", "pos",
@@ -87,9 +94,9 @@ GAME_COLUMNS = ["game_id", "game_name", "game_url", "app_id", "store_id", "relea
                 "game_description", "storage_requirements", "price", "currency", "image_url"]
 
 
-def keyed(raw: DataFrame) -> DataFrame:
+def keyed(raw: DataFrame, defaults: bool = True) -> DataFrame:
     """Conformed rows that have a canonical app id."""
-    return conform_games(raw).filter(F.col("app_id").isNotNull())
+    return conform_games(raw, defaults).filter(F.col("app_id").isNotNull())
 
 
 def normalise_app_ids(raw: DataFrame) -> DataFrame:

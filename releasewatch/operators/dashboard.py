@@ -9,6 +9,7 @@ already-aggregated rows (at most one row per genre or bucket).
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -273,6 +274,28 @@ def dashboard_summary(games: DataFrame, game: DataFrame, counts: DataFrame,
         "most_played_name", "most_played_players", "players_label")
 
 
+def dashboard_charts(games: DataFrame, gg: DataFrame, chosen=(), since: date = date(2025, 7, 31),
+                     as_of: datetime = AS_OF) -> DataFrame:
+    """One row (chart, label, label_2, value) per mark of each chart of a selection.
+
+    ``gg`` holds the genre rows of ``games``; ``chosen`` are the genres that
+    were selected by, which the chart of secondary genres leaves out.
+    """
+    def marks(chart: str, rows: DataFrame, label, value: str, label_2=F.lit("")) -> DataFrame:
+        return rows.select(F.lit(chart).alias("chart"), label.alias("label"), label_2.alias("label_2"),
+                           F.col(value).cast("double").alias("value"))
+
+    charts = [
+        marks("day", releases_by_day(games, since, as_of), F.date_format("release_date", "yyyy-MM-dd"), "releases"),
+        marks("secondary_genre", top_genres(games, gg, chosen), F.col("genre_name"), "games"),
+        marks("price", price_bucket_shares(games), F.col("bucket"), "share"),
+        marks("weekday", releases_by_weekday(games), F.col("weekday"), "releases"),
+        marks("store", releases_by_store(games), F.col("store_name"), "games"),
+        marks("store_price", mean_price_by_store(games), F.col("store_name"), "mean_price"),
+        marks("genre_pair", genre_pairs(gg), F.col("genre_x"), "games", F.col("genre_y"))]
+    return reduce(DataFrame.unionByName, charts)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their own names), used by the
 # tests to check the Spark plans above on the stored tables.

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from releasewatch.functions.dates import iso_day, release_or_sentinel
 from releasewatch.functions.ids import number_rows
 from releasewatch.operators import extract as ex
+from releasewatch.operators.conform import known_app_ids
+from releasewatch.session import staged
+from releasewatch.sources.captures import latest_captures
 
 LAKE_COLUMNS = ["store_name", "app_id", "url", "title", "release", "publishers", "developers",
                 "genres", "description", "requirements", "is_free", "price", "currency", "image",
@@ -27,6 +30,11 @@ def lake_keys(lake: DataFrame, store: str) -> DataFrame:
             .select("app_id").distinct())
 
 
+def without_known(captures: DataFrame, lake: DataFrame, store: str) -> DataFrame:
+    """Detail captures (keyed by app id) without those of landed apps, so only new apps are parsed."""
+    return captures.join(lake_keys(lake, store).withColumnRenamed("app_id", "key"), "key", "left_anti")
+
+
 def _latest_anchor(rows: DataFrame, cols: list) -> DataFrame:
     """One row per app id: the one from the latest-fetched page, then the lowest position."""
     order = F.struct((-F.unix_micros("fetched_at")).alias("_t"), F.col("pos").alias("_p"),
@@ -50,9 +58,10 @@ def steam_ingest(captures: DataFrame, lake: DataFrame):
                .filter(F.col("app_id").isNotNull() & (F.col("app_id") != ""))
                .join(lake_keys(lake, "steam"), "app_id", "left_anti"))
     anchors = _latest_anchor(anchors, ["url", "title", "release", "fetched_at", "pos"])
-    details = ex.steam_details(captures).withColumnRenamed("error", "detail_error") \
-        .withColumn("_found", F.lit(True))
-    joined = anchors.join(details, "app_id", "left")
+    details = ex.steam_details(without_known(captures, lake, "steam")) \
+        .withColumnRenamed("error", "detail_error").withColumn("_found", F.lit(True))
+    # Stored once: landed rows and rejects are two parts of it.
+    joined = staged(anchors.join(details, "app_id", "left"), "steam-details")
     # Usable details always have a list of publishers, if an empty one.
     reason = F.when(F.col("_found").isNull(), F.lit("no details")).when(
         F.col("publishers").isNull(), F.coalesce("detail_error", F.lit("request failed")))
@@ -73,9 +82,9 @@ def gog_ingest(captures: DataFrame, lake: DataFrame):
              .filter(F.col("url").isNotNull() & (F.col("url") != ""))
              .join(lake_keys(lake, "gog"), "app_id", "left_anti"))
     tiles = _latest_anchor(tiles, ["url", "image", "fetched_at", "pos"])
-    details = ex.gog_details(captures).withColumnRenamed("error", "detail_error") \
-        .withColumn("_found", F.lit(True))
-    joined = tiles.join(details, "app_id", "left")
+    details = ex.gog_details(without_known(captures, lake, "gog")) \
+        .withColumnRenamed("error", "detail_error").withColumn("_found", F.lit(True))
+    joined = staged(tiles.join(details, "app_id", "left"), "gog-details")
     reason = F.when(F.col("_found").isNull(), F.lit("no product page")).otherwise(F.col("detail_error"))
     rejects = joined.filter(reason.isNotNull()).select(
         F.lit("gog").alias("store_name"), "app_id", reason.alias("error"))
@@ -94,10 +103,35 @@ def epic_candidates(captures: DataFrame, lake: DataFrame) -> DataFrame:
               .join(lake_keys(lake, "epic"), "app_id", "left_anti"))
     first = offers.groupBy("app_id").agg(F.min(F.struct("slug", "url", "title")).alias("o")) \
         .select("app_id", "o.slug", "o.url", "o.title")
-    details = ex.epic_details(captures, with_fetched_at=True)
+    details = ex.epic_details(without_known(captures, lake, "epic"), with_fetched_at=True)
     return first.join(details, "app_id")
 
 
+def capture_rejects(captures: DataFrame, lake: DataFrame) -> DataFrame:
+    """Listed releases missing from the lake whose latest details can't be used, once each.
+
+    ``reason`` is ``missing`` without a detail capture, ``request`` when its
+    status isn't 200, else ``content``; the capture's status, error and time
+    come with it.
+    """
+    mapped = ex.epic_product_map(captures).select(F.col("slug").alias("key")).distinct() \
+        .withColumn("_mapped", F.lit(True))
+    listed = ex.new_listings(captures, known_app_ids(lake)).join(mapped, "key", "left") \
+        .filter((F.col("store_name") != "epic") | F.col("_mapped")).select("store_name", "app_id").distinct()
+    steam, gog, epic = (without_known(captures, lake, store) for store in ("steam", "gog", "epic"))
+    usable = (ex.steam_details(steam).filter("publishers is not null").select(F.lit("steam").alias("store_name"), "app_id")
+              .unionByName(ex.gog_details(gog).filter("error is null").select(F.lit("gog").alias("store_name"), "app_id"))
+              .unionByName(ex.epic_details(epic).filter("error is null").select(F.lit("epic").alias("store_name"), "app_id")))
+    kind = F.when(F.col("store_name") == "gog", "product").otherwise("detail")
+    latest = latest_captures(captures.filter(F.col("kind") == kind)).select(
+        "store_name", F.col("key").alias("app_id"), "status", "error", "fetched_at", F.lit(True).alias("_found"))
+    reason = (F.when(F.col("_found").isNull(), "missing")
+              .when(F.col("status").isNull() | (F.col("status") != 200), "request").otherwise("content"))
+    return (listed.join(usable, ["store_name", "app_id"], "left_anti")
+            .join(latest, ["store_name", "app_id"], "left")
+            .select("store_name", "app_id", reason.alias("reason"), "status", "error", "fetched_at"))
+
+
 def epic_ingest(captures: DataFrame, lake: DataFrame, day: date) -> DataFrame:
     """Unknown Epic offers whose release text names ``day``; pos ranks them by slug."""
     return epic_backfill(captures, lake, day, day)

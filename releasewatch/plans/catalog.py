@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from releasewatch.operators import catalog as cat
 from releasewatch.operators import conform as conf
-from releasewatch.session import run_dir
+from releasewatch.plans.ingest import land_all, read_lake
+from releasewatch.session import run_dir, staged
 from releasewatch.sources.tables import CatalogStore, read_table
 
 
@@ -66,6 +67,36 @@ def catalog_load(spark: SparkSession, root: str, appends: str | None = None,
     return cat.load_catalog(_raw(spark, root), store, staging or f"{work}/staging")
 
 
+def catalog_from_captures(spark: SparkSession, root: str, lake: str | None = None,
+                          appends: str | None = None) -> DataFrame:
+    """From store documents to catalog games: land all new releases in ``lake``, then load the catalog from it.
+
+    Returns the games this run inserted with their linked names.  A further run
+    over the same lake and appends inserts nothing.
+    """
+    work = run_dir(spark, "catalog-from-captures")
+    lake = lake or f"{work}/lake"
+    land_all(spark, root, lake)
+    store = CatalogStore(spark, root, appends or f"{work}/catalog")
+    return cat.with_linked_names(cat.load_catalog(read_lake(spark, lake), store, f"{work}/staging"), store)
+
+
+def catalog_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write a new snapshot of the game table with the latest raw values; returns the games that changed."""
+    games = staged(cat.updated_games(_raw(spark, root), read_table(spark, root, "game")), "game-update")
+    games.drop("changed").write.parquet(target or f"{run_dir(spark, 'catalog-update')}/game")
+    return games.filter("changed").drop("changed")
+
+
+def catalog_name_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write name and link tables without repeated spellings; returns what became of each name."""
+    target = target or f"{run_dir(spark, 'name-merge')}/catalog"
+    report, changed = cat.merged_names(cat.catalog_tables(lambda n: read_table(spark, root, n)))
+    for name, rows in changed.items():
+        rows.write.parquet(f"{target}/{name}")
+    return report
+
+
 def catalog_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export the stored catalog and return a manifest of rows and violations per table.
 

@@ -55,8 +55,12 @@ def epic_namespace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_listings(spark: SparkSession, root: str) -> DataFrame:
-    return ex.new_listings(read_captures(spark, root),
-                           known_app_ids(known(spark, root, lake)))
+    return ex.new_listings(read_captures(spark, root), known_app_ids(read_table(spark, root, "raw_release")))
+
+
+def capture_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """New releases that can't land because their details are missing or failed, to watch and retry."""
+    return ing.capture_rejects(read_captures(spark, root), read_table(spark, root, "raw_release"))
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -97,6 +101,19 @@ def land(spark: SparkSession, landed: DataFrame, rejects: DataFrame | None, lake
     return rows
 
 
+def land_all(spark: SparkSession, root: str, lake: str, first: date = date(2025, 7, 1),
+             last: date = date(2025, 8, 8)) -> None:
+    """Land the releases of all three stores that ``lake`` lacks, and quarantine those without usable details.
+
+    Epic releases are those of the days ``first`` to ``last``.
+    """
+    captures, before = read_captures(spark, root), read_lake(spark, lake)
+    land(spark, *ing.steam_ingest(captures, before), lake, "steam-ingest")
+    land(spark, *ing.gog_ingest(captures, before), lake, "gog-ingest")
+    land(spark, ing.epic_backfill(captures, before, first, last),
+         ing.capture_rejects(captures, before).filter("store_name = 'epic'"), lake, "epic-ingest")
+
+
 def steam_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     captures = read_captures(spark, root)
     landed, rejects = ing.steam_ingest(captures, known(spark, root, lake))

@@ -15,6 +15,7 @@ from releasewatch import AS_OF
 from releasewatch.operators import dashboard as d
 from releasewatch.operators import weekly as w
 from releasewatch.operators.captures import player_counts as _player_counts
+from releasewatch.session import run_dir, staged
 from releasewatch.sources.captures import read_captures
 from releasewatch.sources.tables import read_table
 
@@ -99,6 +100,20 @@ def dashboard_summary(spark: SparkSession, root: str, stores=(1, 2), genres=d.AL
                                _player_counts(read_captures(spark, root)), as_of)
 
 
+def dashboard_genre_summary(spark: SparkSession, root: str, stores=(1, 3), genres=("RPG", "Puzzle"),
+                            as_of: datetime = AS_OF) -> DataFrame:
+    """The headline figures of a dashboard narrowed down to some genres."""
+    return dashboard_summary(spark, root, stores, genres, as_of)
+
+
+def dashboard_charts(spark: SparkSession, root: str, stores=(1, 3), genres=("RPG", "Puzzle"),
+                     since: date = date(2025, 7, 31), as_of: datetime = AS_OF) -> DataFrame:
+    """The marks of every dashboard chart for one selection, so that a page needs one query."""
+    # Every chart reads the selection, so it is stored once.
+    games = staged(filter_games(spark, root, stores, genres), "dashboard-games")
+    return d.dashboard_charts(games, staged(_gg(spark, root, games), "dashboard-genres"), genres or (), since, as_of)
+
+
 def weekly_games(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     return w.weekly_games(read_table(spark, root, "game"), as_of)
 
@@ -145,7 +160,6 @@ def weekly_report_outbox(spark: SparkSession, root: str, as_of: datetime = AS_OF
     The outbox is written below ``outbox`` (default: a new folder in the
     shared working folder) and read back; nothing is sent.
     """
-    from releasewatch.session import run_dir
     out = w.weekly_report_outbox(weekly_report(spark, root, as_of),
                                  summary_recipients(spark, root))
     path = outbox or run_dir(spark, "weekly-outbox")

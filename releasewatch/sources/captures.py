@@ -1,9 +1,9 @@
 """The capture log: saved store documents, and its current state per key.
 
 One app may be polled constantly and hold a large share of all captures, so
-"latest capture per key" is a grouped ``max`` over a struct, not a window:
-the aggregate combines map-side and a hot key reaches the shuffle as one row
-per input partition.
+"latest capture per key" first finds each key's latest time, a hash aggregate
+that combines map-side and never touches a page body, and then keeps the
+captures of that time.
 """
 
 from __future__ import annotations
@@ -27,9 +27,13 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     Greatest ``fetched_at`` wins; ties go to the greatest status, then the
     greatest body (nulls lowest), so repeated rows collapse to one.
     """
-    best = F.max(F.struct("fetched_at", "status", "body", "url", "error")).alias("m")
-    return (captures.groupBy(*KEY).agg(best)
-            .select(*KEY, "m.url", "m.status", "m.error", "m.body", "m.fetched_at"))
+    newest = captures.groupBy(*KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    # Bodies of older captures go here.  What is left has one time per key, so
+    # settling ties by key and time keeps the join's partitions and order.
+    current = captures.join(newest, [*KEY, "fetched_at"], "left_semi")
+    best = F.max(F.struct("status", "body", "url", "error")).alias("m")
+    return (current.groupBy(*KEY, "fetched_at").agg(best)
+            .select(*KEY, "m.url", "m.status", "m.error", "m.body", "fetched_at"))
 
 
 def latest_of(captures: DataFrame, store: str, kind: str) -> DataFrame:

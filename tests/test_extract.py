@@ -82,7 +82,7 @@ def test_gog_tiles_first_twelve_then_complete(spark):
     assert rows[0][2] == "https://img.example/a_2x.webp"
 
 
-def product(rows_html, company="Dev Co / Pub Co", price="17.50", description=None):
+def product(rows_html, company="Dev Co / Pub Co", price="23.90", description=None):
     description = description or '<div class="description"><p>\nFirst paragraph.</p><p>Other</p></div>'
     details = "".join(
         f'<div class="table__row details__row"><div class="details__category">{k}</div>'
@@ -94,15 +94,15 @@ def product(rows_html, company="Dev Co / Pub Co", price="17.50", description=Non
         .replace("Dev Co / Pub Co", company)
 
 
-ROWS = [("Genre:", "RPG - Indie - Action"), ("Release date:", "2024-11-07T00:00:00+02:00"),
-        ("Company:", "Dev Co / Pub Co"), ("Size:", "12.7 GB")]
+ROWS = [("Genre:", "Racing - Puzzle"), ("Release date:", "2023-03-19T09:30:00+00:00"),
+        ("Company:", "Dev Co / Pub Co"), ("Size:", "41 GB")]
 
 
 def test_gog_product_fields(spark):
     rows = [("gog", "product", "1", 200, None, product(ROWS), T0),
             ("gog", "product", "2", 200, None, product(ROWS, company="A / B / C"), T0),
             ("gog", "product", "3", 200, None, product([r for r in ROWS if r[0] != "Release date:"]
-                                                        + [("Release date:", "November 7, 2024")],
+                                                        + [("Release date:", "March 19, 2023")],
                                                         description='<div class="description">Up to '
                                                                     'here<br>not this</div>'), T0),
             ("gog", "product", "4", 404, "HTTP error 404", "", T0)]
@@ -110,13 +110,13 @@ def test_gog_product_fields(spark):
     a = got["1"]
     assert (a.error, a.title, a.price, a.developers, a.publishers, a.genres, str(a.release),
             a.requirements.minimum, a.description) == (
-        None, "Game & Co", 1750, ["Dev Co"], ["Pub Co"], ["RPG", "Indie", "Action"], "2024-11-07",
-        "12.7 GB", "First paragraph.")
+        None, "Game & Co", 2390, ["Dev Co"], ["Pub Co"], ["Racing", "Puzzle"], "2023-03-19",
+        "41 GB", "First paragraph.")
     assert got["2"].error == "unreadable company" and got["2"].title is None
-    assert (got["3"].error, str(got["3"].release), got["3"].description) == (None, "2024-11-07", "Up to here")
+    assert (got["3"].error, str(got["3"].release), got["3"].description) == (None, "2023-03-19", "Up to here")
     assert "4" not in got
     attrs = {r.key: r.attributes for r in ex.gog_attributes(captures(spark, rows[:1])).collect()}
-    assert attrs["1"]["Nested:"] == "no" and attrs["1"]["Size:"] == "12.7 GB"
+    assert attrs["1"]["Nested:"] == "no" and attrs["1"]["Size:"] == "41 GB"
 
 
 def test_gog_attributes_keep_seven_direct_rows(spark):
