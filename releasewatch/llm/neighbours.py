@@ -91,30 +91,31 @@ class Tree:
 
 
 def search(stored: np.ndarray, queries: np.ndarray, reach: np.ndarray, radius: float, k: int):
-    """For each query, (rows, inner products) of the ``k`` nearest stored vectors found.
+    """Rows and inner products of the ``k`` nearest stored vectors found, a line for each query.
 
-    Leaves are verified in the order of their projected distance.  The search
-    stops where that exceeds what a nearer neighbour would show by chance:
-    ``reach`` bounds the squared distance of neighbours still of interest.
+    Lines with fewer vectors are filled with row -1.  Each query verifies leaves
+    in the order of their projected distance, in rounds that double in length.
+    It stops where that distance exceeds what a nearer neighbour would show by
+    chance: ``reach`` bounds the squared distance of neighbours still of
+    interest.  Within a round, queries that verify the same leaf do so together.
     """
     frame, bound = directions(stored.shape[1]), chi_square_bound(DIRECTIONS, MISS)
     tree = Tree(on_sphere(stored, radius) @ frame, LEAF)
     scale = 2 * radius / np.linalg.norm(queries, axis=1)
-    for query, point, limit, per_product in zip(queries, as_queries(queries, radius) @ frame, reach, scale, strict=True):
-        away = tree.squared_distances(point)
-        order = np.argsort(away, kind="stable")
-        rows, products = np.empty(0, int), np.empty(0)
-        for at in range(0, len(order), 4):
-            if away[order[at]] > bound * limit:
-                break
-            new = np.concatenate([tree.leaves[leaf] for leaf in order[at:at + 4]])
-            rows, products = np.append(rows, new), np.append(products, stored[new] @ query)
-            if len(rows) > k:
-                best = np.argpartition(-products, k - 1)[:k]
-                rows, products = rows[best], products[best]
-            if len(rows) >= k:
-                limit = min(limit, max(0.0, 2 * radius ** 2 - per_product * products.min()))
-        yield rows, products
+    away = np.array([tree.squared_distances(point) for point in as_queries(queries, radius) @ frame])
+    turn = np.argsort(np.argsort(away, axis=1, kind="stable"), axis=1)
+    rows, products = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+    first, end = 0, 4
+    while (due := (turn >= first) & (turn < end) & (away <= bound * reach[:, None])).any():
+        for leaf in np.flatnonzero(due.any(axis=0)):
+            own, members = np.flatnonzero(due[:, leaf]), tree.leaves[leaf]
+            both = np.hstack([products[own], queries[own] @ stored[members].T])
+            named = np.hstack([rows[own], np.tile(members, (len(own), 1))])
+            best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+            products[own], rows[own] = np.take_along_axis(both, best, 1), np.take_along_axis(named, best, 1)
+        reach = np.minimum(reach, np.maximum(0.0, 2 * radius ** 2 - scale * products.min(axis=1)))
+        first, end = end, 3 * end - 2 * first
+    return rows, products
 
 
 def usable(vector: Column) -> Column:
@@ -179,14 +180,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     def found(asked: DataFrame) -> DataFrame:
         def look(cell: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-            out = []
-            if len(cell) and len(own):
-                reach = own["reach"].fillna(np.inf).to_numpy()
-                ids = cell["stored"].to_numpy()
-                results = search(_matrix(cell["embedding"]), _matrix(own["embedding"]), reach, radius, k + 1)
-                out = [pd.DataFrame({"query": query, "stored": ids[rows], "score": products})
-                       for query, (rows, products) in zip(own["stored"], results, strict=True)]
-            return pd.concat(out) if out else pd.DataFrame({"query": [], "stored": [], "score": []})
+            if not len(cell) or not len(own):
+                return pd.DataFrame({"query": [], "stored": [], "score": []})
+            reach = own["reach"].fillna(np.inf).to_numpy()
+            rows, products = search(_matrix(cell["embedding"]), _matrix(own["embedding"]), reach, radius, k + 1)
+            found = rows >= 0
+            return pd.DataFrame({"query": np.repeat(own["stored"].to_numpy(), found.sum(axis=1)),
+                                 "stored": cell["stored"].to_numpy()[rows[found]], "score": products[found]})
 
         asked = asked.withColumn("cell", F.explode(cells_of("embedding", "reach"))) \
             .withColumn("block", F.pmod(F.xxhash64("stored"), F.lit(blocks)))
