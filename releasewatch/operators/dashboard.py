@@ -185,11 +185,9 @@ def genre_counts(gg: DataFrame, name: str) -> DataFrame:
     return gg.groupBy("genre_name").agg(F.count(F.lit(1)).alias(name))
 
 
-def top_genres(games: DataFrame, gg: DataFrame, exclude=(), k: int = 5) -> DataFrame:
-    """Most common genres of the selected games, leaving out ``exclude`` (secondary genres)."""
-    rows = gg.join(games.select("game_id"), "game_id", "left_semi")
-    if exclude:
-        rows = rows.filter(~F.col("genre_name").isin(list(exclude)))
+def top_genres(gg: DataFrame, exclude=(), k: int = 5) -> DataFrame:
+    """Most common genres in the genre rows of the selected games, leaving out ``exclude`` (secondary genres)."""
+    rows = gg.filter(~F.col("genre_name").isin(list(exclude))) if exclude else gg
     return top_k(genre_counts(rows, "games"), "games", k)
 
 
@@ -287,7 +285,7 @@ def dashboard_charts(games: DataFrame, gg: DataFrame, chosen=(), since: date = d
 
     charts = [
         marks("day", releases_by_day(games, since, as_of), F.date_format("release_date", "yyyy-MM-dd"), "releases"),
-        marks("secondary_genre", top_genres(games, gg, chosen), F.col("genre_name"), "games"),
+        marks("secondary_genre", top_genres(gg, chosen), F.col("genre_name"), "games"),
         marks("price", price_bucket_shares(games), F.col("bucket"), "share"),
         marks("weekday", releases_by_weekday(games), F.col("weekday"), "releases"),
         marks("store", releases_by_store(games), F.col("store_name"), "games"),

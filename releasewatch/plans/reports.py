@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, root)``, scans only the tables and columns it needs,
 and returns a lazy DataFrame.  Parameters default to the dashboard's and the
-weekly report's fixed settings.
+weekly report's fixed settings.  ``stores`` (ids) and ``genres`` (names) narrow a
+dashboard figure down to games of those stores that carry any of those genres.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from releasewatch import AS_OF
+from releasewatch import AS_OF, STORES
 from releasewatch.operators import dashboard as d
 from releasewatch.operators import weekly as w
 from releasewatch.operators.captures import player_counts as _player_counts
@@ -35,50 +36,58 @@ def filter_games(spark: SparkSession, root: str, stores=(1, 3), genres=("RPG", "
                           read_table(spark, root, "genre_assignment"), stores, genres)
 
 
-def paid_prices(spark: SparkSession, root: str) -> DataFrame:
-    return d.paid_prices(read_table(spark, root, "game"))
+def _selection(spark: SparkSession, root: str, stores, genres) -> DataFrame:
+    """Games of a dashboard selection; without stores and genres, the whole catalog."""
+    if stores is None and genres is d.ALL:
+        return read_table(spark, root, "game")
+    return filter_games(spark, root, STORES if stores is None else stores, genres)
 
 
-def mean_price(spark: SparkSession, root: str) -> DataFrame:
-    return d.mean_price(read_table(spark, root, "game"))
+def paid_prices(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.paid_prices(_selection(spark, root, stores, genres))
 
 
-def release_count(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
-    return d.release_count(read_table(spark, root, "game"), as_of)
+def mean_price(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.mean_price(_selection(spark, root, stores, genres))
 
 
-def free_count(spark: SparkSession, root: str) -> DataFrame:
-    return d.free_count(read_table(spark, root, "game"))
+def release_count(spark: SparkSession, root: str, as_of: datetime = AS_OF, stores=None,
+                  genres=d.ALL) -> DataFrame:
+    return d.release_count(_selection(spark, root, stores, genres), as_of)
+
+
+def free_count(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.free_count(_selection(spark, root, stores, genres))
 
 
 def releases_by_day(spark: SparkSession, root: str, since: date = date(2025, 7, 31),
-                    as_of: datetime = AS_OF) -> DataFrame:
-    return d.releases_by_day(read_table(spark, root, "game"), since, as_of)
+                    as_of: datetime = AS_OF, stores=None, genres=d.ALL) -> DataFrame:
+    return d.releases_by_day(_selection(spark, root, stores, genres), since, as_of)
 
 
-def price_bucket_shares(spark: SparkSession, root: str) -> DataFrame:
-    return d.price_bucket_shares(read_table(spark, root, "game"))
+def price_bucket_shares(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.price_bucket_shares(_selection(spark, root, stores, genres))
 
 
-def releases_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return d.releases_by_weekday(read_table(spark, root, "game"))
+def releases_by_weekday(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.releases_by_weekday(_selection(spark, root, stores, genres))
 
 
-def releases_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return d.releases_by_store(read_table(spark, root, "game"))
+def releases_by_store(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.releases_by_store(_selection(spark, root, stores, genres))
 
 
-def mean_price_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return d.mean_price_by_store(read_table(spark, root, "game"))
+def mean_price_by_store(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.mean_price_by_store(_selection(spark, root, stores, genres))
 
 
-def genre_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return d.genre_pairs(_gg(spark, root))
+def genre_pairs(spark: SparkSession, root: str, stores=None, genres=d.ALL) -> DataFrame:
+    return d.genre_pairs(_gg(spark, root, _selection(spark, root, stores, genres)))
 
 
 def top_genres(spark: SparkSession, root: str, stores=(1, 2, 3), genres=("Indie",), k: int = 5) -> DataFrame:
     games = filter_games(spark, root, stores, genres)
-    return d.top_genres(games, _gg(spark, root, games), exclude=genres or (), k=k)
+    return d.top_genres(_gg(spark, root, games), exclude=genres or (), k=k)
 
 
 def genre_options(spark: SparkSession, root: str) -> DataFrame:
