@@ -11,8 +11,9 @@ An LSH forest proposes links, and whole texts confirm them:
    larger ones at the depth at which blocks of neighbours separate.
 3. The likeliest links that join a region together are confirmed on the full
    shingle sets.  Further passes propose links between the groups that are
-   still apart, until a pass confirms none.  So a large group costs a few
-   comparisons for each member, not one for each pair.
+   still apart: the likeliest for each member until a pass confirms none, then
+   all that are left.  So a large group costs a few comparisons for each
+   member, not one for each pair, and no likely link stays untested.
 """
 
 from __future__ import annotations
@@ -135,12 +136,12 @@ class Groups:
         return x != y
 
 
-def proposals(paths: np.ndarray, labels: np.ndarray, joined: bool) -> list[tuple[int, int]]:
+def proposals(paths: np.ndarray, labels: np.ndarray, joined: bool, every: bool) -> list[tuple[int, int]]:
     """Pairs of rows to confirm, among rows whose signatures agree in LIKELY of their values.
 
     At first (``joined`` false), the likeliest pairs that hold the rows
     together: a spanning forest.  Later, each row's likeliest partner in another
-    group; rows with one label are one group.
+    group, or ``every`` one; rows with one label are one group.
     """
     if len(paths) == 2:
         agree = np.count_nonzero(paths[0] == paths[1])
@@ -158,6 +159,8 @@ def proposals(paths: np.ndarray, labels: np.ndarray, joined: bool) -> list[tuple
     if not joined:
         groups = Groups(len(paths))
         return [(a, b) for a, b in pairs if groups.join(a, b)]
+    if every:
+        return list(pairs)
     seen, out = set(), []
     for a, b in pairs:
         if a not in seen or b not in seen:
@@ -166,7 +169,7 @@ def proposals(paths: np.ndarray, labels: np.ndarray, joined: bool) -> list[tuple
     return out
 
 
-def candidates(rows: DataFrame, joined: bool) -> DataFrame:
+def candidates(rows: DataFrame, joined: bool, every: bool = False) -> DataFrame:
     """Distinct pairs (a, b) of class ids, a < b, to confirm.  ``rows``: region, id, path, label."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +180,7 @@ def candidates(rows: DataFrame, joined: bool) -> DataFrame:
                 return []
             matrix = np.frombuffer(b"".join(paths), np.uint16).reshape(len(ids), VALUES)
             return [(min(ids[a], ids[b]), max(ids[a], ids[b]))
-                    for a, b in proposals(matrix, np.array(labels), joined)]
+                    for a, b in proposals(matrix, np.array(labels), joined, every)]
 
         def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)],
@@ -241,14 +244,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = staged(docs.select(F.col("doc_id").cast("long").alias("a"), F.col("text").cast("binary").alias("text"))
                    .filter("text is not null").join(named.hint("merge"), "a", "left_semi"), "near-texts")
     links = staged(confirmed(pairs, texts, size, percent), "near-links")
+    components, every = connected_components(links).toDF("id", "component"), False
     while True:
-        components = connected_components(links).toDF("id", "component")
         labelled = rows.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
-        more = staged(candidates(labelled, True).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        more = staged(candidates(labelled, True, every).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
         new = staged(confirmed(more, texts, size, percent), "near-links")
-        if new.isEmpty():
+        found_none = new.isEmpty()
+        if not found_none:
+            pairs, links = pairs.unionByName(more), links.unionByName(new)
+            components = connected_components(links).toDF("id", "component")
+        if every:
             break
-        pairs, links = pairs.unionByName(more), links.unionByName(new)
+        # Rejected pairs can hide less likely ones that are true, so the last pass leaves none out.
+        every = found_none
     found = (classes.select("set_key", "id").join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component")))
     return (signed.join(found, "set_key", "left")

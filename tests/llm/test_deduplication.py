@@ -80,9 +80,8 @@ def test_near_copies_of_stored_documents(spark, sf001, size):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
-def test_near_copies_at_the_bound_and_in_a_large_group(spark):
-    # Made-up words: a group of 1500 near copies, chains of edits, and unrelated texts with one shared passage.
-    rng = random.Random(5)
+def made_up(rng):
+    """Makers of texts from made-up words: a new one, and a copy with some words changed."""
 
     def words(n):
         return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
@@ -93,6 +92,26 @@ def test_near_copies_at_the_bound_and_in_a_large_group(spark):
             own[k] = f"e{rng.randrange(10 ** 6)}"
         return own
 
+    return words, edited
+
+
+def test_near_copies_beside_likelier_looking_ones(spark):
+    # Made-up words: of three versions two are near copies, and the third just misses the bound with both.
+    words, edited = made_up(random.Random(8))
+    texts = []
+    for _ in range(300):
+        own = words(200)
+        texts += [edited(own, 2), edited(own, 4), edited(own, 3)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == components({i: shingle_set(t, 4) for i, t in rows}, 80)
+
+
+def test_near_copies_at_the_bound_and_in_a_large_group(spark):
+    # Made-up words: a group of 1500 near copies, chains of edits, and unrelated texts with one shared passage.
+    rng = random.Random(5)
+    words, edited = made_up(rng)
+
     base, passage, texts = words(120), words(60), []
     texts += [edited(base, rng.randrange(3)) for _ in range(1500)]
     for _ in range(150):
