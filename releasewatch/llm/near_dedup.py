@@ -7,13 +7,13 @@ An LSH forest proposes links, and whole texts confirm them:
 2. Every tree of the forest is one order of the signature's values.  Classes
    that agree on the first values of an order form a region.  A region is
    sorted by all values in that order, so that classes with the longest common
-   prefix are neighbours; regions that fit a block are compared as a whole, and
-   larger ones at the depth at which blocks of neighbours separate.
-3. The likeliest links that join a region together are confirmed on the full
-   shingle sets.  Further passes propose links between the groups that are
-   still apart: the likeliest for each member until a pass confirms none, then
-   all that are left.  So a large group costs a few comparisons for each
-   member, not one for each pair, and no likely link stays untested.
+   prefix are neighbours, and blocks of neighbours are compared first.
+3. The likeliest links that join a block together are confirmed on the full
+   shingle sets.  So a large group costs a few comparisons for each member,
+   not one for each pair.
+4. Then whole regions of any size are compared, each class with all those of
+   other groups.  Passes confirm the likeliest partners of each class and then
+   more of them, until no likely link between two groups is left untested.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ Two sets with similarity s meet in some region with probability 1 - (1 - s**DEPT
 LIKELY = 0.69
 """Links are proposed where signatures agree this far; three standard errors below 0.8."""
 
-BLOCK = 512
-"""Neighbours in a region's order that are compared with each other at once."""
+BLOCK, PART = 512, 16_384
+"""Classes that are compared with each other at once, and those that one task compares a block with."""
 
 MULTIPLIERS, OFFSETS = np.random.default_rng(11).integers(1, 2 ** 63, (2, VALUES, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -136,51 +136,36 @@ class Groups:
         return x != y
 
 
-def proposals(paths: np.ndarray, labels: np.ndarray, joined: bool, every: bool) -> list[tuple[int, int]]:
-    """Pairs of rows to confirm, among rows whose signatures agree in LIKELY of their values.
+def agreement(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many values each signature of ``first`` has in common with each of ``second``."""
+    if len(first) * len(second) < 1024:
+        return (first[:, None] == second[None, :]).sum(axis=2, dtype=np.uint8)
+    agree = np.zeros((len(first), len(second)), np.uint8)
+    for a, b in zip(first.T.copy(), second.T.copy(), strict=True):
+        agree += a[:, None] == b[None, :]
+    return agree
 
-    At first (``joined`` false), the likeliest pairs that hold the rows
-    together: a spanning forest.  Later, each row's likeliest partner in another
-    group, or ``every`` one; rows with one label are one group.
-    """
-    if len(paths) == 2:
-        agree = np.count_nonzero(paths[0] == paths[1])
-        return [(0, 1)] if agree >= LIKELY * VALUES and (not joined or labels[0] != labels[1]) else []
-    agree = np.zeros((len(paths), len(paths)), np.uint8)
-    for start in range(0, VALUES, few := max(1, 4096 // len(paths))):
-        part = paths[:, start:start + few]
-        agree += (part[:, None] == part[None, :]).sum(axis=2, dtype=np.uint8)
+
+def spanning(paths: np.ndarray) -> list[tuple[int, int]]:
+    """The likeliest pairs of rows that hold a block together, where signatures agree in LIKELY of their values."""
+    agree = agreement(paths, paths)
     first, second = np.nonzero(np.triu(agree >= LIKELY * VALUES, 1))
-    if joined:
-        apart = labels[first] != labels[second]
-        first, second = first[apart], second[apart]
     order = np.argsort(-agree[first, second].astype(int), kind="stable")
-    pairs = zip(first[order].tolist(), second[order].tolist(), strict=True)
-    if not joined:
-        groups = Groups(len(paths))
-        return [(a, b) for a, b in pairs if groups.join(a, b)]
-    if every:
-        return list(pairs)
-    seen, out = set(), []
-    for a, b in pairs:
-        if a not in seen or b not in seen:
-            seen |= {a, b}
-            out.append((a, b))
-    return out
-
-
-def candidates(rows: DataFrame, joined: bool, every: bool = False) -> DataFrame:
-    """Distinct pairs (a, b) of class ids, a < b, to confirm.  ``rows``: region, id, path, label."""
+    groups = Groups(len(paths))
+    return [(a, b) for a, b in zip(first[order].tolist(), second[order].tolist(), strict=True) if groups.join(a, b)]
+
+
+def neighbour_pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of class ids, a < b, that hold blocks of neighbours together.  ``rows``: region, id, path."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region, ids, labels, paths, overlap = None, [], [], [], 0
+        region, ids, paths, overlap = None, [], [], 0
 
         def pairs() -> list[tuple[int, int]]:
             if len(ids) < 2 or len(ids) == overlap:
                 return []
             matrix = np.frombuffer(b"".join(paths), np.uint16).reshape(len(ids), VALUES)
-            return [(min(ids[a], ids[b]), max(ids[a], ids[b]))
-                    for a, b in proposals(matrix, np.array(labels), joined, every)]
+            return [(min(ids[a], ids[b]), max(ids[a], ids[b])) for a, b in spanning(matrix)]
 
         def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)],
@@ -188,24 +173,113 @@ def candidates(rows: DataFrame, joined: bool, every: bool = False) -> DataFrame:
 
         for batch in batches:
             found = []
-            for at, own, path, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for at, own, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if at != region or len(ids) == BLOCK:
                     found += pairs()
                     # A region larger than a block goes on with the last half, so neighbours always meet.
                     overlap = BLOCK // 2 if at == region else 0
-                    ids, labels, paths = (x[len(x) - overlap:] for x in (ids, labels, paths))
+                    ids, paths = (x[len(x) - overlap:] for x in (ids, paths))
                     region = at
                 ids.append(own)
-                labels.append(label)
                 paths.append(path)
             yield batch_of(found)
         yield batch_of(pairs())
 
-    ordered = rows.select("region", "id", "path", "label").repartition("region") \
-        .sortWithinPartitions("region", "path", "id")
+    ordered = rows.select("region", "id", "path").repartition("region").sortWithinPartitions("region", "path", "id")
     return ordered.mapInArrow(propose, "a long, b long").distinct()
 
 
+def cells(members: DataFrame, components: DataFrame, within: DataFrame | None) -> DataFrame:
+    """Regions that hold several groups, dealt into cells in which rows that ask meet rows that are held.
+
+    All rows ask but those of a region's largest group, and every row that asks
+    meets each row of its region in one cell.  ``members`` has region and id;
+    ``within`` names the regions to take, or all.
+    """
+    labelled = members.join(components, "id", "left").select("region", "id", F.coalesce("component", "id").alias("label"))
+    sizes = (labelled.groupBy("region", "label").count().groupBy("region")
+             .agg(F.sum("count").alias("total"), F.max("count").alias("most"), F.max_by("label", "count").alias("main"))
+             .filter("total > most"))
+    if within is not None:
+        sizes = sizes.join(within, "region", "left_semi")
+    sizes = sizes.select("region", "main", F.ceil((F.col("total") - F.col("most")) / BLOCK).alias("strips"),
+                         F.ceil(F.col("total") / PART).alias("parts"))
+    return (labelled.join(sizes, "region")
+            .withColumns({"strip": F.expr("pmod(xxhash64(id), strips)"), "part": F.expr("pmod(xxhash64(id, 1), parts)")})
+            .withColumn("cell", F.explode(F.expr(
+                "filter(sequence(0L, strips * parts - 1), c -> c % parts = part OR label <> main AND c div parts = strip)")))
+            .select("region", "cell", F.expr("label <> main AND cell div parts = strip").alias("asks"),
+                    F.expr("cell % parts = part").alias("held"), "id", "label"))
+
+
+class Cell:
+    """The likeliest partners in other groups for the rows of one cell that ask, at most ``most`` for each."""
+
+    def __init__(self, most: int):
+        self.most, self.cut = most, False
+        self.asking: list[tuple[int, int, bytes]] = []
+        self.held: list[tuple[int, int, bytes]] = []
+        self.best = np.empty((3, 0), np.int64)
+
+    def compare(self) -> None:
+        """Compare the rows that ask with those held so far, and let these go."""
+        if self.asking and self.held:
+            (_, own, first), (ids, labels, second) = (
+                (*np.array([r[:2] for r in rows]).T, np.frombuffer(b"".join(r[2] for r in rows), np.uint16)
+                 .reshape(-1, VALUES)) for rows in (self.asking, self.held))
+            agree = agreement(first, second)
+            a, b = np.nonzero((agree >= LIKELY * VALUES) & (own[:, None] != labels))
+            if len(a):
+                a, less, b = found = np.hstack([self.best, [a, -agree[a, b].astype(int), ids[b]]])
+                found = found[:, np.lexsort((b, less, a))]
+                place = np.arange(len(a)) - np.searchsorted(found[0], found[0])
+                self.best = found[:, place < self.most]
+                self.cut |= self.best.shape[1] < len(a)
+        self.held = []
+
+    def pairs(self) -> list[tuple[int, int]]:
+        self.compare()
+        both = ((self.asking[a][0], b) for a, _, b in self.best.T.tolist())
+        return [(min(p), max(p)) for p in both]
+
+
+def partners(rows: DataFrame, most: int) -> DataFrame:
+    """Distinct pairs (a, b) of class ids, a < b, in different groups: the ``most`` likeliest for each row that asks.
+
+    Where a row has more, a row without a and b names its ``region``.  ``rows``
+    has what cells() gives, and signature.
+    """
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, cell = (None, None), Cell(most)
+
+        def done() -> list[tuple[int | None, int | None, int | None]]:
+            return [(None, *p) for p in cell.pairs()] + [(key[0], None, None)] * cell.cut
+
+        def batch_of(found: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in range(3)],
+                                              ["region", "a", "b"])
+
+        for batch in batches:
+            found = []
+            for region, at, asks, held, own, label, signature in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (region, at) != key:
+                    found += done()
+                    key, cell = (region, at), Cell(most)
+                if asks:
+                    cell.asking.append((own, label, signature))
+                elif len(cell.held) >= BLOCK:
+                    cell.compare()
+                if held:
+                    cell.held.append((own, label, signature))
+            yield batch_of(found)
+        yield batch_of(done())
+
+    ordered = rows.select("region", "cell", "asks", "held", "id", "label", "signature").repartition("region", "cell") \
+        .sortWithinPartitions("region", "cell", F.desc("asks"), "id")
+    return ordered.mapInArrow(propose, "region long, a long, b long").distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs of ids whose texts' full shingle sets reach the similarity."""
 
@@ -238,25 +312,36 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = staged(signed.filter("set_key is not null").groupBy("set_key")
                      .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "shingle-sets")
     rows = staged(regions(classes), "forest-regions")
-    pairs = staged(candidates(rows.withColumn("label", F.col("id")), False), "near-pairs")
-    # The first pass names every class that has a likely partner, so these texts serve all passes.
-    named = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
-    texts = staged(docs.select(F.col("doc_id").cast("long").alias("a"), F.col("text").cast("binary").alias("text"))
-                   .filter("text is not null").join(named.hint("merge"), "a", "left_semi"), "near-texts")
+    pairs = staged(neighbour_pairs(rows), "near-pairs")
+
+    def texts_of(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """``known`` texts by class, and those of all other classes that ``pairs`` name."""
+        named = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
+        if known is not None:
+            named = staged(named.join(known, "a", "left_anti"), "near-names")
+            if named.isEmpty():
+                return known
+        new = staged(docs.select(F.col("doc_id").cast("long").alias("a"), F.col("text").cast("binary").alias("text"))
+                     .filter("text is not null").join(named.hint("merge"), "a", "left_semi"), "near-texts")
+        return new if known is None else known.unionByName(new)
+
+    texts = texts_of(pairs)
     links = staged(confirmed(pairs, texts, size, percent), "near-links")
-    components, every = connected_components(links).toDF("id", "component"), False
+    components, within, most = connected_components(links).toDF("id", "component"), None, 1
     while True:
-        labelled = rows.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
-        more = staged(candidates(labelled, True, every).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
-        new = staged(confirmed(more, texts, size, percent), "near-links")
-        found_none = new.isEmpty()
-        if not found_none:
-            pairs, links = pairs.unionByName(more), links.unionByName(new)
-            components = connected_components(links).toDF("id", "component")
-        if every:
+        met = cells(rows.select("region", "id"), components, within).join(classes.select("id", "signature"), "id")
+        found = staged(partners(met, most), "near-partners")
+        more = staged(found.filter("a is not null").select("a", "b").join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        if not more.isEmpty():
+            texts = texts_of(more, texts)
+            new = staged(confirmed(more, texts, size, percent), "near-links")
+            pairs = pairs.unionByName(more)
+            if not new.isEmpty():
+                links = links.unionByName(new)
+                components = connected_components(links).toDF("id", "component")
+        within, most = found.filter("a is null").select("region"), 8 * most
+        if within.isEmpty():
             break
-        # Rejected pairs can hide less likely ones that are true, so the last pass leaves none out.
-        every = found_none
     found = (classes.select("set_key", "id").join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component")))
     return (signed.join(found, "set_key", "left")

@@ -107,6 +107,15 @@ def test_near_copies_beside_likelier_looking_ones(spark):
     assert {r.doc_id: r.component_id for r in found} == components({i: shingle_set(t, 4) for i, t in rows}, 80)
 
 
+def test_original_with_many_copies_that_differ(spark):
+    # Made-up words: each copy is near the original only, not near any other copy.
+    words, edited = made_up(random.Random(9))
+    base = words(200)
+    rows = [(i, " ".join(edited(base, 5 if i else 0))) for i in range(3000)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80).collect()
+    assert len(found) == 3000 and {r.component_id for r in found} == {0}
+
+
 def test_near_copies_at_the_bound_and_in_a_large_group(spark):
     # Made-up words: a group of 1500 near copies, chains of edits, and unrelated texts with one shared passage.
     rng = random.Random(5)
