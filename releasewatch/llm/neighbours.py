@@ -135,12 +135,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     score is the inner product in double precision; ties go to the smaller
     vec_id.  Queries with fewer other rows get them all.  Null vectors, those
     without components, with null or non-finite ones, or all zero take no part,
-    nor do vectors shorter than the longest.  Equal vectors are stored and
-    searched once, with the ``k`` + 1 smallest ids, which are all that a result
-    can hold.
+    nor do vectors of another length than most have (of equally frequent ones,
+    the longest).  Equal vectors are stored and searched once, with the ``k`` + 1
+    smallest ids, which are all that a result can hold.
     """
     sound = vectors.select("vec_id", "embedding", is_query.alias("asks")).filter(usable(F.col("embedding")))
-    size = sound.agg(F.max(F.size("embedding"))).first()[0] or 0
+    lengths = sound.groupBy(F.size("embedding").alias("size")).count()
+    size = (lengths.orderBy(F.desc("count"), F.desc("size")).first() or [0])[0]
     sound = sound.filter(F.size("embedding") == size)
     same = Window.partitionBy("embedding")
     members = staged(sound.select("vec_id", "embedding")

@@ -122,6 +122,13 @@ def test_nearest_vectors(spark, sf001, kind):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_longer_vector_leaves_the_others_in(spark):
+    frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1.0, 0.0, 3.0])],
+                                  "vec_id long, embedding array<float>")
+    assert [tuple(r) for r in neighbours.nearest(frame, F.lit(True)).orderBy("query_id").collect()] == \
+        [(0, 1, 1, 0.5), (1, 1, 0, 0.5)]
+
+
 def test_few_vectors_give_all_others(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in neighbours.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()] == \
