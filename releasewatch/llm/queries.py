@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releasewatch.llm import exact_dedup, line_dedup, near_dedup, neighbours, packing, pieces, pii, sharding, toxicity
+from releasewatch.llm import (alignment, exact_dedup, line_dedup, manifest, near_dedup, neighbours, packing, pieces, pii,
+                              sharding, token_files, toxicity)
 from releasewatch.session import run_dir
 
 TOXIC_FROM = 0.7
@@ -101,3 +102,37 @@ def packed(docs: DataFrame, folder: str | None = None) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed(table(spark, root, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's digests up to the dataset's root, and whether a copy without line ends still proves to belong to it.
+
+    The copy of every document whose id has an even CRC-32 lost its line ends.
+    """
+    docs = table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    stripped = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    rows = docs.select("doc_id", "source", manifest.leaf(*map(F.col, fields), F.col("text")).alias("leaf"),
+                       F.when(stripped, manifest.leaf(*map(F.col, fields), F.translate("text", "\n", ""))).alias("copy"))
+    found = manifest.manifest(rows, "source", "doc_id", "leaf").withColumn(
+        "folded", manifest.folded(F.coalesce("copy", "leaf"), F.col("path")))
+
+    def text(column: str):
+        return F.lower(F.hex(column))
+
+    return found.select("doc_id", text("leaf").alias("leaf"), text("subroot").alias("subroot"), text("root").alias("root"),
+                        manifest.proof(F.col("path")).alias("proof_sha256"), text("folded").alias("folded_root"),
+                        (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def stored_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All documents written to token files, and what is read back from them."""
+    path = run_dir(spark, "token-files")
+    token_files.write(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json", folder), END_ID, path)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their links are in all of them."""
+    return alignment.aligned(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json", folder),
+                             tokenizer_file("piece_bpe_32k.model", folder))
