@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from releasewatch.operators.extract import steam_details
-from releasewatch.operators.subscriptions import notification_outbox, subscriber_digests
+from releasewatch.operators.subscriptions import notification_outbox
 from releasewatch.plans import ingest, subscriptions
 from releasewatch.sources.tables import CatalogStore
 
@@ -27,7 +27,7 @@ def test_failed_request_without_error_text_has_no_details(spark):
 
 def test_outbox_has_a_link_for_every_match(spark, odd):
     matches = subscriptions.notification_matches(spark, odd)
-    links = sum(r.html.count("<a href=") for r in notification_outbox(subscriber_digests(matches)).collect())
+    links = sum(r.html.count("<a href=") for r in notification_outbox(subscriptions.subscriber_digests(spark, odd)).collect())
     assert links == matches.count() > 0
 
 
