@@ -133,9 +133,9 @@ def blocks(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
                 n_a = n_b = n = 0
                 digest = ""
                 if text:
-                    whole = (" " + text).encode()
-                    a, b = np.array(first.encode(" " + text, special=False)), second.encode(text)
-                    if all(b"".join(map(v.tokens.__getitem__, ids.tolist())) == whole for v, ids in ((va, a), (vb, b))):
+                    a, b = first.encode(" " + text, special=False).astype(np.int64), second.encode(text)
+                    # Byte-level tokens always keep all bytes; the others may not.
+                    if b"".join(map(vb.tokens.__getitem__, b.tolist())) == (" " + text).encode():
                         at_a, at_b, order = align(a, b, va, vb)
                         joined = "".join(map(texts.__getitem__, order.tolist()))[:-1]
                         n_a, n_b, n, digest = len(a), len(b), len(at_a), hashlib.sha256(joined.encode()).hexdigest()
@@ -194,7 +194,7 @@ def aligned(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     digest of the groups' ids as ``a1,a2|b1;a3|b2,b3``; ``n_best``, the links
     whose pair is the most common one of its B id; and ``count_sum``, the
     corpus-wide numbers of their pairs' links, added up.  Texts that are null or
-    empty, or that either tokenizer changes, have no tokens.  Repeated rows
+    empty, or that B changes, have no tokens.  Repeated rows
     count as often as they stand there; other columns are left out.
     """
     stored = staged(blocks(docs, file_a, file_b), "aligned-blocks")

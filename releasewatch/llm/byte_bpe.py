@@ -6,6 +6,7 @@ import functools
 import json
 import re
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -41,12 +42,12 @@ class ByteBpe:
     def whole(self) -> Tokenizer:
         return Tokenizer.from_file(self.file)
 
-    def encode(self, text: str, special: bool = True) -> list[int]:
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
         """Ids of a whole text.  Names of special tokens in it become those tokens, or plain text if not ``special``."""
         if len(text) >= LONG_SPACE and self.spaces.search(text):
             self.whole.encode_special_tokens = not special
-            return self.whole.encode(text, add_special_tokens=False).ids
-        return self.fast.encode(text, allowed_special="all") if special else self.fast.encode_ordinary(text)
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
 
 
 @functools.lru_cache(maxsize=2)

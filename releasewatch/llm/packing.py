@@ -2,35 +2,23 @@
 
 from __future__ import annotations
 
-import base64
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releasewatch.llm.byte_bpe import byte_bpe
 from releasewatch.llm.pieces import local_file
 from releasewatch.session import staged
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-"""How byte-level BPE of this vocabulary parts a text before it merges bytes."""
-
 GROUP = 20_000
 """Pieces that are packed together; each group leaves about one bin underfull."""
 
 
-@functools.lru_cache(maxsize=2)
-def encoding(rank_file: str) -> tiktoken.Encoding:
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def cut(docs: DataFrame, rank_file: str, end_id: int, capacity: int) -> DataFrame:
+def cut(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id``, and cut those longer than ``capacity``.
 
     Returns doc_id, piece (from 0), start (tokens of the document before it),
@@ -42,11 +30,11 @@ def cut(docs: DataFrame, rank_file: str, end_id: int, capacity: int) -> DataFram
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(local_file(rank_file)).encode_ordinary
+        encode = byte_bpe(local_file(tokenizer_file)).encode
         for batch in batches:
             out = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = np.array([*encode(text or ""), end_id], "<u4")
+                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
                     out.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))

@@ -72,7 +72,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     ended, whether or not that match passed its check.
     """
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    email_from = ip_from = card_from = phone_from = 0
+    email_from = ip_from = card_from = phone_from = url_from = 0
     for last, (anchor, width) in ANCHORS.iter(text):
         at = last - width + 1
         if anchor == "digit":
@@ -101,9 +101,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 if 8 <= sum(map(len, DIGITS.findall(match[0]))) <= 15:
                     spans["phone"].append(match.span())
         elif anchor == "scheme":
-            match = URL_REST.match(text, last - 2)
+            match = URL_REST.match(text, last - 2) if at >= url_from else None
             if match:
-                spans["url"].append((at, match.end()))
+                url_from = match.end()
+                spans["url"].append((at, url_from))
         else:
             match = KEY_ID.match(text, at) if anchor == "key" else ACCOUNT.match(text, last + 1)
             if match:

@@ -59,7 +59,7 @@ def boilerplate_removal(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their runs of four words."""
-    return near_dedup.near_duplicates(table(spark, root, "documents"), size=4, percent=80)
+    return near_dedup.near_duplicates(table(spark, root, "documents"), size=4, percent=80).drop("text_key")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def packed(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Training sequences of at most CAPACITY tokens from whole documents, a row for each piece."""
-    cut = packing.cut(docs, tokenizer_file("byte_bpe_50k.tiktoken", folder), END_ID, CAPACITY)
+    cut = packing.cut(docs, tokenizer_file("byte_bpe_50k.json", folder), END_ID, CAPACITY)
     return packing.with_sequences(cut.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), CAPACITY)
 
 

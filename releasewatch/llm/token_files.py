@@ -114,7 +114,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
         part, start, held = TaskContext.get().partitionId(), 0, []
 
         def block() -> pa.RecordBatch:
-            ids = np.concatenate([i for _, i in held])
+            ids = np.concatenate([i for _, i in held], dtype=np.uint64)
             row = [part, start, [d for d, _ in held], [len(i) for _, i in held], *pack(ids)]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)],
@@ -123,7 +123,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
         size = 0
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.append((doc_id, np.array([*encode(text or ""), end_id], np.uint64)))
+                held.append((doc_id, np.append(encode(text or ""), np.uint32(end_id))))
                 size += len(held[-1][1])
                 if size >= BLOCK:
                     yield block()

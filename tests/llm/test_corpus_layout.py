@@ -13,7 +13,7 @@ from releasewatch.llm import neighbours, packing, pieces, sharding
 
 # Made-up texts with white space and characters that tokenizers treat in their own ways.
 TEXTS = [None, "", " ", "a", "  a  b ", "x▁y", "▁▁", "a\n\n b\t", "ﬁ①　\xa0é😀", "</s><s><|endoftext|>", "a" * 3000,
-         "it's  don't\r\n\x1c\x85x", "word " * 5000, "日本語のテキスト です"]
+         "it's  don't\r\n\x1c\x85x", "word " * 5000, "日本語のテキスト です", " " * 1_000_000]
 
 
 @pytest.fixture()
@@ -56,8 +56,7 @@ def test_pieces_equal_the_library(texts):
 def test_sequences_hold_every_token_once(texts):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    cut = packing.cut(texts, os.path.join(folder, "byte_bpe_50k.tiktoken"), 2, 1024)
+    cut = packing.cut(texts, os.path.join(folder, "byte_bpe_50k.json"), 2, 1024)
     ids = defaultdict(list)
     for r in cut.orderBy("doc_id", "piece").collect():
         assert r.length == len(r.tokens) // 4 <= 1024 and (r.piece == 0 or r.length == 1024)
