@@ -12,8 +12,10 @@ An LSH forest proposes links, and whole texts confirm them:
    shingle sets.  So a large group costs a few comparisons for each member,
    not one for each pair.
 4. Then whole regions of any size are compared, each class with all those of
-   other groups.  Passes confirm the likeliest partners of each class and then
-   more of them, until no likely link between two groups is left untested.
+   other groups.  A finer sketch of both sets settles most pairs below the
+   bound without their texts.  Passes confirm the likeliest partners of each
+   class and then more of them, until no likely link between two groups is left
+   untested.
 """
 
 from __future__ import annotations
@@ -37,9 +39,15 @@ Two sets with similarity s meet in some region with probability 1 - (1 - s**DEPT
 0.99999 at 0.8.
 """
 
+FIRST = 4
+"""Trees whose blocks are compared at first; near copies that miss each other there meet in whole regions."""
+
 LIKELY = 0.69
 """Links are proposed where signatures agree this far; three standard errors below 0.8."""
 
+BINS, CLOSE = 1024, 0.75
+"""Values in a sketch, and how far sketches agree where texts are compared; four standard errors below 0.8."""
+
 BLOCK, PART = 512, 16_384
 """Classes that are compared with each other at once, and those that one task compares a block with."""
 
@@ -83,28 +91,49 @@ def signature(found: np.ndarray) -> np.ndarray:
     return (low >> np.uint64(20)).astype(np.uint16)
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """The smallest value in each of BINS equal ranges of hashes, as 1 to 255; 0 for an empty range."""
+    bins = (found >> np.uint64(54)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))
+    out = np.zeros(BINS, np.uint8)
+    out[bins[first]] = 1 + found[first] % np.uint64(255)
+    return out
+
+
+def likeness(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The similarity of sets that each row of two matrices of sketches tells."""
+    return ((first == second) & (first > 0)).sum(axis=1) / np.maximum(1, ((first | second) > 0).sum(axis=1))
+
+
 def with_signatures(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (128-bit digest of the shingle set) and signature of each row."""
+    """doc_id, text_key, n_shingles, set_key (128-bit digest of the shingle set), signature and sketch of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            counts, keys, signatures = [], [], []
-            for text in batch.column(1).to_pylist():
+            counts, keys, signatures, sketches = [], [], [], []
+            for text in batch.column(2).to_pylist():
                 found = shingles(text or b"", size, known)
                 counts.append(len(found))
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 signatures.append(signature(found).tobytes() if len(found) else None)
+                sketches.append(sketch(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_key", "signature"])
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
+                 *(pa.array(c, pa.binary()) for c in (keys, signatures, sketches))],
+                ["doc_id", "text_key", "n_shingles", "set_key", "signature", "sketch"])
+
+    return named(docs).mapInArrow(
+        sign, "doc_id long, text_key long, n_shingles long, set_key binary, signature binary, sketch binary")
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+
+def named(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key and text in UTF-8; the first two name a text even where a doc_id repeats."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
 
 
 def regions(classes: DataFrame) -> DataFrame:
-    """(region, id, path) for each class in each tree, where a region has two classes or more.
+    """(tree, region, id, path) for each class in each tree, where a region has two classes or more.
 
     ``path`` is the signature in the tree's order, which starts at a value of
     its own and goes round.
@@ -116,7 +145,7 @@ def regions(classes: DataFrame) -> DataFrame:
     shared = keys.groupBy("region").count().filter("count > 1").select("region")
     path = f"concat(substring(signature, tree * {step} + 1), substring(signature, 1, tree * {step}))"
     return (keys.join(shared, "region").join(classes.select("id", "signature"), "id")
-            .select("region", "id", F.expr(path).alias("path")))
+            .select("tree", "region", "id", F.expr(path).alias("path")))
 
 
 class Groups:
@@ -193,10 +222,10 @@ def cells(members: DataFrame, components: DataFrame, within: DataFrame | None) -
     """Regions that hold several groups, dealt into cells in which rows that ask meet rows that are held.
 
     All rows ask but those of a region's largest group, and every row that asks
-    meets each row of its region in one cell.  ``members`` has region and id;
+    meets each row of its region in one cell.  ``members`` has tree, region and id;
     ``within`` names the regions to take, or all.
     """
-    labelled = members.join(components, "id", "left").select("region", "id", F.coalesce("component", "id").alias("label"))
+    labelled = members.join(components, "id").select("tree", "region", "id", F.col("component").alias("label"))
     sizes = (labelled.groupBy("region", "label").count().groupBy("region")
              .agg(F.sum("count").alias("total"), F.max("count").alias("most"), F.max_by("label", "count").alias("main"))
              .filter("total > most"))
@@ -208,27 +237,37 @@ def cells(members: DataFrame, components: DataFrame, within: DataFrame | None) -
             .withColumns({"strip": F.expr("pmod(xxhash64(id), strips)"), "part": F.expr("pmod(xxhash64(id, 1), parts)")})
             .withColumn("cell", F.explode(F.expr(
                 "filter(sequence(0L, strips * parts - 1), c -> c % parts = part OR label <> main AND c div parts = strip)")))
-            .select("region", "cell", F.expr("label <> main AND cell div parts = strip").alias("asks"),
+            .select("tree", "region", "cell", F.expr("label <> main AND cell div parts = strip").alias("asks"),
                     F.expr("cell % parts = part").alias("held"), "id", "label"))
 
 
 class Cell:
-    """The likeliest partners in other groups for the rows of one cell that ask, at most ``most`` for each."""
+    """The likeliest partners in other groups for the rows of one cell that ask, at most ``most`` for each.
+
+    Rows can meet in several trees; only the first of these proposes them.
+    """
 
-    def __init__(self, most: int):
-        self.most, self.cut = most, False
-        self.asking: list[tuple[int, int, bytes]] = []
-        self.held: list[tuple[int, int, bytes]] = []
+    def __init__(self, tree: int | None, most: int):
+        self.tree, self.most, self.cut = tree, most, False
+        self.asking: list[tuple[int, int, bytes, bytes]] = []
+        self.held: list[tuple[int, int, bytes, bytes]] = []
         self.best = np.empty((3, 0), np.int64)
 
     def compare(self) -> None:
         """Compare the rows that ask with those held so far, and let these go."""
         if self.asking and self.held:
-            (_, own, first), (ids, labels, second) = (
-                (*np.array([r[:2] for r in rows]).T, np.frombuffer(b"".join(r[2] for r in rows), np.uint16)
-                 .reshape(-1, VALUES)) for rows in (self.asking, self.held))
+            (_, own, first, fine), (ids, labels, second, other) = (
+                (*np.array([r[:2] for r in rows]).T, *(np.frombuffer(b"".join(r[k] for r in rows), kind)
+                 .reshape(len(rows), -1) for k, kind in ((2, np.uint16), (3, np.uint8))))
+                for rows in (self.asking, self.held))
             agree = agreement(first, second)
             a, b = np.nonzero((agree >= LIKELY * VALUES) & (own[:, None] != labels))
+            kept = []
+            for x, y in ((a[k:k + BLOCK], b[k:k + BLOCK]) for k in range(0, len(a), BLOCK)):
+                shared = (first[x] == second[y]).reshape(len(x), TREES, -1)[:, :, :DEPTH].all(axis=2)
+                kept.append((shared.argmax(axis=1) == self.tree) & (likeness(fine[x], other[y]) >= CLOSE))
+            if kept:
+                a, b = a[np.concatenate(kept)], b[np.concatenate(kept)]
             if len(a):
                 a, less, b = found = np.hstack([self.best, [a, -agree[a, b].astype(int), ids[b]]])
                 found = found[:, np.lexsort((b, less, a))]
@@ -247,11 +286,11 @@ def partners(rows: DataFrame, most: int) -> DataFrame:
     """Distinct pairs (a, b) of class ids, a < b, in different groups: the ``most`` likeliest for each row that asks.
 
     Where a row has more, a row without a and b names its ``region``.  ``rows``
-    has what cells() gives, and signature.
+    has what cells() gives, signature and sketch.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, cell = (None, None), Cell(most)
+        key, cell = (None, None), Cell(None, most)
 
         def done() -> list[tuple[int | None, int | None, int | None]]:
             return [(None, *p) for p in cell.pairs()] + [(key[0], None, None)] * cell.cut
@@ -262,21 +301,21 @@ def partners(rows: DataFrame, most: int) -> DataFrame:
 
         for batch in batches:
             found = []
-            for region, at, asks, held, own, label, signature in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for tree, region, at, asks, held, own, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (region, at) != key:
                     found += done()
-                    key, cell = (region, at), Cell(most)
+                    key, cell = (region, at), Cell(tree, most)
                 if asks:
-                    cell.asking.append((own, label, signature))
+                    cell.asking.append((own, *row))
                 elif len(cell.held) >= BLOCK:
                     cell.compare()
                 if held:
-                    cell.held.append((own, label, signature))
+                    cell.held.append((own, *row))
             yield batch_of(found)
         yield batch_of(done())
 
-    ordered = rows.select("region", "cell", "asks", "held", "id", "label", "signature").repartition("region", "cell") \
-        .sortWithinPartitions("region", "cell", F.desc("asks"), "id")
+    ordered = rows.select("tree", "region", "cell", "asks", "held", "id", "label", "signature", "sketch") \
+        .repartition("region", "cell").sortWithinPartitions("region", "cell", F.desc("asks"), "id")
     return ordered.mapInArrow(propose, "region long, a long, b long").distinct()
 
 
@@ -298,8 +337,20 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             .filter(similar("text_a", "text_b")).select("a", "b"))
 
 
+def merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component) of all classes when ``links`` (a, b) join their components.  Only components are searched."""
+    def label(side: str) -> DataFrame:
+        return components.toDF(side, f"of_{side}")
+
+    between = links.join(label("a"), "a").join(label("b"), "b").filter("of_a <> of_b") \
+        .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+    moved = connected_components(between).toDF("component", "now")
+    return staged(components.join(moved, "component", "left").select("id", F.coalesce("now", "component").alias("component")),
+                  "near-components")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row of ``docs``.
+    """doc_id, text_key (a hash of the text), n_shingles, component_id and kept for each row of ``docs``.
 
     Documents are linked where their sets of ``size``-word shingles have a
     Jaccard similarity of at least ``percent`` / 100, and a component holds
@@ -309,27 +360,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     their own text.  Other columns are ignored.
     """
     signed = staged(with_signatures(docs, size), "signatures")
+    # A class has an id of its own, as a doc_id can stand for several texts.
     classes = staged(signed.filter("set_key is not null").groupBy("set_key")
-                     .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "shingle-sets")
+                     .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("text"),
+                          F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
+                     .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     rows = staged(regions(classes), "forest-regions")
-    pairs = staged(neighbour_pairs(rows), "near-pairs")
+    pairs = staged(neighbour_pairs(rows.filter(F.col("tree") < FIRST)), "near-pairs")
 
     def texts_of(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """``known`` texts by class, and those of all other classes that ``pairs`` name."""
-        named = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
+        wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
         if known is not None:
-            named = staged(named.join(known, "a", "left_anti"), "near-names")
-            if named.isEmpty():
+            wanted = staged(wanted.join(known, "a", "left_anti"), "near-names")
+            if wanted.isEmpty():
                 return known
-        new = staged(docs.select(F.col("doc_id").cast("long").alias("a"), F.col("text").cast("binary").alias("text"))
-                     .filter("text is not null").join(named.hint("merge"), "a", "left_semi"), "near-texts")
+        wanted = wanted.join(classes.select(F.col("id").alias("a"), "text.*"), "a")
+        key = [F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_key"]
+        found = named(docs).filter("text is not null").select(*key, "text") \
+            .join(wanted.select(*key, "a").hint("merge"), ["doc_id", "text_key"])
+        # Rows that repeat both give their text once.
+        new = staged(found.groupBy("doc_id", "text_key").agg(F.first("a").alias("a"), F.first("text").alias("text"))
+                     .select("a", "text"), "near-texts")
         return new if known is None else known.unionByName(new)
 
     texts = texts_of(pairs)
     links = staged(confirmed(pairs, texts, size, percent), "near-links")
-    components, within, most = connected_components(links).toDF("id", "component"), None, 1
+    components, within, most = merged(classes.select("id", F.col("id").alias("component")), links), None, 1
     while True:
-        met = cells(rows.select("region", "id"), components, within).join(classes.select("id", "signature"), "id")
+        met = cells(rows.drop("path"), components, within).join(classes.select("id", "signature", "sketch"), "id")
         found = staged(partners(met, most), "near-partners")
         more = staged(found.filter("a is not null").select("a", "b").join(pairs, ["a", "b"], "left_anti"), "near-pairs")
         if not more.isEmpty():
@@ -337,20 +396,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             new = staged(confirmed(more, texts, size, percent), "near-links")
             pairs = pairs.unionByName(more)
             if not new.isEmpty():
-                links = links.unionByName(new)
-                components = connected_components(links).toDF("id", "component")
+                components = merged(components, new)
         within, most = found.filter("a is null").select("region"), 8 * most
         if within.isEmpty():
             break
-    found = (classes.select("set_key", "id").join(components, "id", "left")
-             .select("set_key", F.coalesce("component", "id").alias("component")))
-    return (signed.join(found, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    labelled = staged(classes.select("set_key", "doc_id", "id").join(components, "id")
+                      .select("set_key", "doc_id", F.col("component").alias("label")), "near-groups")
+    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    return (signed.join(labelled.join(smallest, "label").select("set_key", "component_id"), "set_key", "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each component does."""
-    dropped = near_duplicates(docs, size, percent).groupBy("doc_id").agg(F.max("kept").alias("kept")) \
-        .filter("not kept").select(F.col("doc_id").alias("__id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("__id"), "left_anti")
+    dropped = near_duplicates(docs, size, percent).filter("not kept") \
+        .select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key")), "left_anti")

@@ -140,6 +140,33 @@ def test_near_copies_at_the_bound_and_in_a_large_group(spark):
     assert near_dedup.near_duplicates(docs.limit(0), 4, 80).count() == 0
 
 
+def test_texts_that_share_a_doc_id_are_told_apart(spark):
+    # Made-up words: document 1 stands for a near copy of document 0 and for an unrelated text.
+    words, edited = made_up(random.Random(10))
+    one, other = words(200), words(200)
+    docs = spark.createDataFrame([(0, " ".join(one)), (1, " ".join(edited(one, 1))), (1, " ".join(other)), (None, " ".join(one))],
+                                 "doc_id long, text string")
+    assert sorted(r.text for r in near_dedup.without_near_copies(docs).collect()) == sorted(map(" ".join, (one, other)))
+
+
+def test_pages_below_the_bound_cost_few_comparisons(spark, monkeypatch):
+    # Made-up words: pages of one template that all share seven tenths of their shingles.
+    words, _ = made_up(random.Random(11))
+    template, compared = words(490), []
+    confirmed = near_dedup.confirmed
+
+    def counted(pairs, *rest):
+        compared[-1] += pairs.count()
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "confirmed", counted)
+    for n in (300, 600):
+        compared.append(0)
+        docs = spark.createDataFrame([(i, " ".join(template + words(105))) for i in range(n)], "doc_id long, text string")
+        assert all(r.kept for r in near_dedup.near_duplicates(docs, 4, 80).collect())
+    assert compared[1] <= 2.5 * compared[0] + 100 and compared[1] < 20 * 600
+
+
 def test_shared_lines_go(spark):
     rows = [(i, f"own {i}\n  Footer \n\nsites {i % 9}", f"s{i % 12}") for i in range(108)]
     rows += [(200, None, "s1"), (201, "", None), (202, "Footer", None), (203, "Footer\nFooter\nx", "s1")]
