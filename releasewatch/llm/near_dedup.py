@@ -26,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,20 +52,10 @@ BINS, CLOSE = 1024, 0.75
 BLOCK, PART = 512, 16_384
 """Classes that are compared with each other at once, and those that one task compares a block with."""
 
-MULTIPLIERS, OFFSETS = np.random.default_rng(11).integers(1, 2 ** 63, (2, VALUES, 1), dtype=np.uint64) | np.uint64(1)
+MULTIPLIERS, OFFSETS = np.random.default_rng(11).integers(1, 2 ** 32, (2, VALUES, 1), dtype=np.uint32) | np.uint32(1)
 
 
-class WordHashes(dict):
-    """64-bit hash by word; forgets all when it gets large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: bytes, size: int, known: WordHashes) -> np.ndarray:
+def shingles(text: bytes, size: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words in a UTF-8 text.
 
     Words are lower-cased (A-Z only) and parted by ASCII white space.  A text
@@ -74,21 +65,25 @@ def shingles(text: bytes, size: int, known: WordHashes) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter((known[w] for w in words), np.uint64, len(words))
+    hashes = hash_array(np.array(words, object), categorize=False)
     size = min(size, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         mixed = (mixed ^ hashes[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.diff(mixed, prepend=~mixed[:1]) != 0]
 
 
 def signature(found: np.ndarray) -> np.ndarray:
     """For each of VALUES hash functions, 16 bits of the set's smallest value."""
-    low = np.full(VALUES, np.iinfo(np.uint64).max)
+    found = (found >> np.uint64(32)).astype(np.uint32)
+    low = np.full(VALUES, np.iinfo(np.uint32).max)
     for start in range(0, len(found), 2048):
-        low = np.minimum(low, (found[start:start + 2048] * MULTIPLIERS + OFFSETS).min(axis=1))
-    return (low >> np.uint64(20)).astype(np.uint16)
+        mixed = found[start:start + 2048] * MULTIPLIERS
+        mixed += OFFSETS
+        low = np.minimum(low, mixed.min(axis=1))
+    return low.astype(np.uint16)
 
 
 def sketch(found: np.ndarray) -> np.ndarray:
@@ -109,11 +104,10 @@ def with_signatures(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, text_key, n_shingles, set_key (128-bit digest of the shingle set), signature and sketch of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             counts, keys, signatures, sketches = [], [], [], []
             for text in batch.column(2).to_pylist():
-                found = shingles(text or b"", size, known)
+                found = shingles(text or b"", size)
                 counts.append(len(found))
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 signatures.append(signature(found).tobytes() if len(found) else None)
@@ -324,11 +318,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 
     @F.pandas_udf("boolean")
     def similar(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = WordHashes()
         for first, second in parts:
             out = []
             for a, b in zip(first, second, strict=True):
-                a, b = shingles(a, size, known), shingles(b, size, known)
+                a, b = shingles(a, size), shingles(b, size)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 out.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pd.Series(out, dtype="bool")
