@@ -8,6 +8,7 @@ and return the landed rows as read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from releasewatch.operators import ingest as ing
 from releasewatch.operators.conform import known_app_ids
 from releasewatch.session import run_dir
 from releasewatch.sources.captures import read_captures
+from releasewatch.sources.landed_keys import KEY, LandedKeys
 from releasewatch.sources.schemas import RAW_LAKE
 from releasewatch.sources.tables import read_table
 
@@ -74,15 +76,20 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], RAW_LAKE).select(*ing.LAKE_COLUMNS)
 
 
-def known(spark: SparkSession, root: str, lake: str | None) -> DataFrame:
-    """Store and app id of all releases stored earlier or landed in ``lake`` by earlier runs."""
-    keys = read_table(spark, root, "raw_release").select("store_name", "app_id")
-    return keys.unionByName(read_lake(spark, lake).select("store_name", "app_id")) if lake else keys
+def landed_keys(spark: SparkSession, root: str, lake: str) -> LandedKeys:
+    """Keys of all releases stored below ``root`` or landed in ``lake``, kept beside ``lake`` from run to run.
+
+    The lake itself is only read for the first run, and after one that stopped midway.
+    """
+    keys = LandedKeys(spark, f"{lake.rstrip('/')}-keys")
+    if not keys.is_complete():
+        keys.catch_up(read_table(spark, root, "raw_release").select(*KEY).unionByName(read_lake(spark, lake).select(*KEY)))
+    return keys
 
 
 def land(spark: SparkSession, landed: DataFrame, rejects: DataFrame | None, lake: str | None,
-         purpose: str) -> DataFrame:
-    """Quarantine rejects, append landed rows to the lake and read them back.
+         purpose: str, keys: LandedKeys | None = None) -> DataFrame:
+    """Quarantine rejects, append landed rows to the lake, and their keys to ``keys``, and read them back.
 
     The landed rows are written first to a staging folder so that the lake
     append and the returned rows come from one computation; nothing is written
@@ -97,10 +104,25 @@ def land(spark: SparkSession, landed: DataFrame, rejects: DataFrame | None, lake
     rows = spark.read.schema(RAW_LAKE).parquet(staged).select(*ing.LAKE_COLUMNS)
     if not rows.take(1):
         return rows
+    run = keys.begin() if keys else None
     ing.append_lake(rows, lake)
+    if keys:
+        keys.add(rows)
+        keys.end(run)
     return rows
 
 
+def land_new(spark: SparkSession, root: str, lake: str | None, purpose: str,
+             find: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]]) -> DataFrame:
+    """Land what ``find`` (captures, known releases) gives as new rows and rejects.
+
+    Without a ``lake``, releases below ``root`` are known and rows land in a new folder.
+    """
+    keys = landed_keys(spark, root, lake) if lake else None
+    before = keys.read() if keys else read_table(spark, root, "raw_release").select(*KEY)
+    return land(spark, *find(read_captures(spark, root), before), lake, purpose, keys)
+
+
 def land_all(spark: SparkSession, root: str, lake: str, first: date = date(2025, 7, 1),
              last: date = date(2025, 8, 8)) -> None:
     """Land the releases of all three stores that ``lake`` lacks, and quarantine those without usable details.
@@ -115,27 +137,19 @@ def land_all(spark: SparkSession, root: str, lake: str, first: date = date(2025,
 
 
 def steam_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    captures = read_captures(spark, root)
-    landed, rejects = ing.steam_ingest(captures, known(spark, root, lake))
-    return land(spark, landed, rejects, lake, "steam-ingest")
+    return land_new(spark, root, lake, "steam-ingest", ing.steam_ingest)
 
 
 def gog_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    captures = read_captures(spark, root)
-    landed, rejects = ing.gog_ingest(captures, known(spark, root, lake))
-    return land(spark, landed, rejects, lake, "gog-ingest")
+    return land_new(spark, root, lake, "gog-ingest", ing.gog_ingest)
 
 
 def epic_ingest(spark: SparkSession, root: str, day: date = date(2025, 8, 8),
                 lake: str | None = None) -> DataFrame:
-    captures = read_captures(spark, root)
-    landed = ing.epic_ingest(captures, known(spark, root, lake), day)
-    return land(spark, landed, None, lake, "epic-ingest")
+    return land_new(spark, root, lake, "epic-ingest", lambda captures, before: (ing.epic_ingest(captures, before, day), None))
 
 
 def epic_backfill(spark: SparkSession, root: str, first: date = date(2025, 7, 1),
                   last: date = date(2025, 8, 8), lake: str | None = None) -> DataFrame:
-    captures = read_captures(spark, root)
-    landed = ing.epic_backfill(captures, known(spark, root, lake), first, last)
-    return land(spark, landed, None, lake, "epic-backfill")
-
+    return land_new(spark, root, lake, "epic-backfill",
+                    lambda captures, before: (ing.epic_backfill(captures, before, first, last), None))
