@@ -43,8 +43,8 @@ Two sets with similarity s meet in some region with probability 1 - (1 - s**DEPT
 FIRST = 4
 """Trees whose blocks are compared at first; near copies that miss each other there meet in whole regions."""
 
-LIKELY = 0.69
-"""Links are proposed where signatures agree this far; three standard errors below 0.8."""
+LIKELY, POSSIBLE = 0.69, 0.66
+"""How far signatures agree where blocks propose links, and where whole regions do; three and four standard errors below 0.8."""
 
 BINS, CLOSE = 1024, 0.75
 """Values in a sketch, and how far sketches agree where texts are compared; four standard errors below 0.8."""
@@ -255,7 +255,7 @@ class Cell:
                  .reshape(len(rows), -1) for k, kind in ((2, np.uint16), (3, np.uint8))))
                 for rows in (self.asking, self.held))
             agree = agreement(first, second)
-            a, b = np.nonzero((agree >= LIKELY * VALUES) & (own[:, None] != labels))
+            a, b = np.nonzero((agree >= POSSIBLE * VALUES) & (own[:, None] != labels))
             kept = []
             for x, y in ((a[k:k + BLOCK], b[k:k + BLOCK]) for k in range(0, len(a), BLOCK)):
                 shared = (first[x] == second[y]).reshape(len(x), TREES, -1)[:, :, :DEPTH].all(axis=2)
