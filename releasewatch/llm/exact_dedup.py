@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasewatch.session import staged
+from releasewatch.sources.buckets import BucketedTable
 
 
 def digest(text: Column) -> Column:
@@ -24,14 +23,12 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
-        self.table = f"text_digests_{hashlib.md5(path.encode()).hexdigest()}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest STRING, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS "
-                  f"LOCATION '{path.replace(chr(39), chr(92) + chr(39))}'")
+        """``buckets`` is the least number of buckets; a first batch of many rows gets more."""
+        self.least = buckets
+        self.table = BucketedTable(spark, path, "digest string, keep_id long", "digest")
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.table)
+        return self.table.read()
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index the texts of a batch and decide which of its rows stay.
@@ -45,12 +42,12 @@ class DigestIndex:
         """
         rows = staged(docs.select("doc_id", digest(F.col("text")).alias("digest"))
                       .withColumn("row", F.monotonically_increasing_id()), "text-digests")
+        self.table.create(rows.count(), self.least)
         groups = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("best"),
                                             F.count(F.lit(1)).alias("group_size"))
         new = (groups.join(self.read().hint("merge"), "digest", "left_anti")
                .select("digest", F.col("best.doc_id").alias("keep_id")))
-        (new.repartition(self.buckets, "digest").write.mode("append").format("parquet")
-         .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
+        self.table.append(new)
         decided = groups.join(self.read().hint("merge"), "digest")
         return rows.join(decided, "digest").select(
             "doc_id", "keep_id", "group_size",
