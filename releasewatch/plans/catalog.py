@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from releasewatch.operators import catalog as cat
 from releasewatch.operators import conform as conf
+from releasewatch.operators import repair
 from releasewatch.plans.ingest import land_all, read_lake
 from releasewatch.session import run_dir, staged
+from releasewatch.sources.lake import ReleaseLake, partition_report
 from releasewatch.sources.tables import CatalogStore, read_table
 
 
@@ -97,6 +101,40 @@ def catalog_name_merge(spark: SparkSession, root: str, target: str | None = None
     return report
 
 
+def catalog_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write all nine catalog tables as new snapshots that meet the source database's constraints.
+
+    They go below ``target``/catalog, and rows taken out below
+    ``target``/quarantine with the reason.  Returns each row taken out or moved.
+    """
+    target = target or run_dir(spark, "catalog-repair")
+    report = []
+    for name, rows in repair.repaired_catalog(cat.catalog_tables(lambda n: read_table(spark, root, n))).items():
+        marked = staged(rows, f"repair-{name}")
+        stays = F.col("reason").isNull() | (F.col("reason") == "moved")
+        marked.filter(stays).drop("reason").write.parquet(f"{target}/catalog/{name}")
+        marked.filter(~stays).write.parquet(f"{target}/quarantine/{name}")
+        report.append(marked.filter("reason is not null").select(
+            F.lit(name).alias("table_name"), F.col(marked.columns[0]).alias("id"), "reason"))
+    return reduce(DataFrame.unionByName, report)
+
+
+def lake_compaction(spark: SparkSession, root: str, path: str | None = None, runs: int = 4) -> DataFrame:
+    """Land all raw releases in ``runs`` appends, oldest captures first, then merge the lake's small files.
+
+    Returns the rows, apps and data files of each partition.
+    """
+    lake = ReleaseLake(spark, path or run_dir(spark, "release-lake"))
+    raw = _raw(spark, root)
+    bounds = raw.select(F.percentile_approx(F.unix_micros("fetched_at"), [n / runs for n in range(1, runs)])).first()[0] or []
+    turn = sum((F.unix_micros("fetched_at") > bound).cast("int") for bound in bounds) if bounds else F.lit(0)
+    for run in range(runs):
+        lake.append(raw.filter(turn == run))
+    before = staged(lake.files(), "lake-files")
+    lake.merge_files()
+    return partition_report(before, lake)
+
+
 def catalog_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export the stored catalog and return a manifest of rows and violations per table.
 
