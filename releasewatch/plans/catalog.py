@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from releasewatch.operators import catalog as cat
 from releasewatch.operators import conform as conf
 from releasewatch.operators import repair
+from releasewatch.operators.history import ReleaseHistory
 from releasewatch.plans.ingest import land_all, read_lake
 from releasewatch.session import run_dir, staged
 from releasewatch.sources.lake import ReleaseLake, partition_report
@@ -119,6 +120,13 @@ def catalog_repair(spark: SparkSession, root: str, target: str | None = None) ->
     return reduce(DataFrame.unionByName, report)
 
 
+def catalog_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Bring the release history below ``path`` up to date with all raw releases; returns every version."""
+    releases = ReleaseHistory(spark, path or run_dir(spark, "release-history"))
+    releases.update(_raw(spark, root))
+    return releases.read()
+
+
 def lake_compaction(spark: SparkSession, root: str, path: str | None = None, runs: int = 4) -> DataFrame:
     """Land all raw releases in ``runs`` appends, oldest captures first, then merge the lake's small files.
 
