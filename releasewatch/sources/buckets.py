@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from releasewatch.sources.tables import is_missing
 
@@ -53,6 +54,10 @@ class BucketedTable:
         return self.spark.table(self.name) if self.buckets else self.spark.createDataFrame([], self.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to a table that create() has laid out."""
-        (rows.repartition(self.buckets, self.key).write.mode("append").format("parquet")
+        """Add rows to a table that create() has laid out.
+
+        They are dealt by bucket number, so that each bucket gets one file
+        even where Spark uses another number of partitions.
+        """
+        (rows.repartition(self.buckets, F.expr(f"pmod(hash({self.key}), {self.buckets})")).write.mode("append").format("parquet")
          .bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(self.name))
