@@ -168,3 +168,11 @@ def test_epic_listings_and_namespace(spark):
         ("slug-1", "aa", "https://store.epic.example/en-US/p/slug-1", "slug-1")]
     ns = ex.epic_namespace(listings, ex.epic_product_map(df)).collect()
     assert [tuple(r) for r in ns] == [("slug-1", "aa", "ns7")]
+
+
+def test_pages_reach_python_in_small_batches(spark, capsys):
+    saved = captures(spark, [])
+    for read in (ex.gog_product_pages, ex.gog_listings, ex.steam_listings):
+        read(saved).explain("simple")
+        plan = capsys.readouterr().out
+        assert "BatchEvalPython" in plan and "InPandas" not in plan and "ArrowEval" not in plan
