stream_ingest: parse each saved Steam and Epic response once

Symptom: Reading release details took most of the CPU time of a job, far more than one pass over the saved responses needs.
Evidence: The plan held the JSON parser again for each field of a release, so Spark parsed every response many times.
Fix: Parse the response into a column of its own and take the fields from that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 812 s, shuffle 2.98 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 2.04 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 2816 -> 2192 s, shuffle 17.90 -> 17.92 GB, spill 0.00 -> 0.00 GB, read 52.24 -> 12.14 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 990 -> 798 s, shuffle 2.98 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 2.04 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -82,8 +82,10 @@ def steam_details(captures: DataFrame) -> DataFrame:
     ``pc_requirements`` is read as text so both an object and ``[]`` parse;
     its ``minimum`` is taken only when the text is a JSON object.
     """
-    docs = latest_of(captures, "steam", "detail")
-    entry = F.from_json(F.col("body"), STEAM_DETAIL_JSON)[F.col("key")]
+    # A column of its own, as Spark would parse the text again for each field below.
+    docs = latest_of(captures, "steam", "detail").withColumn(
+        "_entry", F.from_json(F.col("body"), STEAM_DETAIL_JSON)[F.col("key")])
+    entry = F.col("_entry")
     data = entry["data"]
     transport = F.col("status").isNull() | (F.col("status") != 200)
     error = (F.when(transport, F.col("error"))
@@ -221,8 +223,10 @@ def _nonempty(c: Column) -> Column:
 
 def epic_details(captures: DataFrame, with_fetched_at: bool = False) -> DataFrame:
     """Release fields of each latest Epic offer response; a default record when unusable."""
-    docs = latest_of(captures, "epic", "detail")
-    offer = F.get(F.from_json(F.col("body"), EPIC_OFFER_JSON), 0)["data"]["Catalog"]["catalogOffer"]
+    # Parsed once for all fields, as in steam_details.
+    docs = latest_of(captures, "epic", "detail").withColumn(
+        "_offer", F.get(F.from_json(F.col("body"), EPIC_OFFER_JSON), 0)["data"]["Catalog"]["catalogOffer"])
+    offer = F.col("_offer")
     ok = offer.isNotNull()
     error = F.when(ok, F.lit(None)).when(
         failed(F.col("status"), F.col("error")), F.coalesce(F.col("error"), F.lit("request failed"))

@@ -176,3 +176,10 @@ def test_pages_reach_python_in_small_batches(spark, capsys):
         read(saved).explain("simple")
         plan = capsys.readouterr().out
         assert "BatchEvalPython" in plan and "InPandas" not in plan and "ArrowEval" not in plan
+
+
+def test_each_response_is_parsed_once(spark):
+    docs = captures(spark, [("steam", "detail", "20", 200, None, "{}", T0)])
+    for details in (ex.steam_details(docs), ex.epic_details(docs)):
+        plan = details._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
